@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from hourtally.functions.eventtime import ISO_INSTANT_PATTERN, parse_event_time
 
 CORRUPT_FIELD = "_corrupt_line"
-# Every declared key read as text, so ids and times can be checked before casting;
-# raw as variant, so any JSON value survives with its type.
+# Every declared key read as text, so ids and times can be checked before casting.
+# For ``raw`` the reader returns objects, arrays, numbers and booleans as their
+# JSON text in source key order, and strings without their quotes.
 PARSE_SCHEMA = (
     "a_unique_identifier string, another_id string, event_type string, occurred_at string, "
-    f"source string, raw variant, {CORRUPT_FIELD} string"
+    f"source string, raw string, {CORRUPT_FIELD} string"
 )
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -73,8 +74,24 @@ def invalid_reason(body, parsed: Column) -> Column:
     )
 
 
-def json_payload(raw_variant: Column) -> Column:
-    """Any JSON value as JSON text; JSON null and absence become SQL NULL."""
-    return F.when(
-        raw_variant.isNotNull() & ~F.is_variant_null(raw_variant), F.to_json(raw_variant)
-    )
+def json_string_literal(text) -> Column:
+    """Text as a JSON string literal (quoted and escaped)."""
+    return F.regexp_extract(F.to_json(F.struct(_col(text).alias("v"))), r'^\{"v":(.*)\}$', 1)
+
+
+def json_payload(raw_text, body) -> Column:
+    """The ``raw`` value as JSON text; JSON null and absence are SQL NULL.
+
+    ``raw_text`` is the reader's text of the value.  Non-string values already
+    are JSON text; a string value comes back unquoted and is quoted again.  A
+    text that is not one JSON value can only have been a string.  A text that
+    is one JSON scalar (such as 12 or true) was a string only if the line spells
+    the value with a quote.  A string whose content is itself a JSON object or
+    array is indistinguishable here and is carried as that object or array.
+    """
+    t = _col(raw_text)
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    container = t.rlike(r"^\s*[\[{]")
+    quoted_in_line = _col(body).rlike(r'"raw"\s*:\s*"')
+    is_string = ~one_value | (~container & quoted_in_line)
+    return F.when(t.isNotNull(), F.when(is_string, json_string_literal(t)).otherwise(t))

@@ -11,6 +11,8 @@ return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,3 +334,16 @@ def rerun_stopped_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_status_board(spark: SparkSession, folder: str) -> DataFrame:
     return scheduling.slice_status_board(read_table(spark, folder, "run_requests"), _origins(spark, folder))
+
+
+# ---- SQL entry point -----------------------------------------------------------------------
+
+def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The packaged hourly-counts SQL file over the default days' lake rows, bound by name."""
+    from hourtally.plans.sql_runner import packaged_sql
+    from hourtally.plans.sql_runner import run_sql as _run
+
+    view = "lake_rows_" + uuid.uuid4().hex[:12]
+    lake_rows(spark, folder).createOrReplaceTempView(view)
+    return _run(spark, packaged_sql("hourly_activity_counts"),
+                {"lake": view, "first_day": DEFAULT_FIRST_DAY, "last_day": DEFAULT_LAST_DAY})

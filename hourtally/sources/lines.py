@@ -62,7 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(reason.isNull(), p["event_type"]).alias("event_type"),
         F.when(reason.isNull(), parse_event_time(p["occurred_at"])).alias("occurred_at"),
         F.when(reason.isNull(), p["source"]).alias("source"),
-        F.when(reason.isNull(), json_payload(p["raw"])).alias("raw"),
+        F.when(reason.isNull(), json_payload(p["raw"], F.col("body"))).alias("raw"),
     )
 
 
