@@ -52,21 +52,21 @@ def utc_hour_of_day(ts) -> Column:
 def utc_hour(ts) -> Column:
     """Start of the UTC hour of an instant as 'yyyy-MM-dd HH:00:00'."""
     t = _col(ts)
-    return F.format_string("%s %02d:00:00", utc_day(t), utc_hour_of_day(t))
+    return F.when(t.isNotNull(), F.format_string("%s %02d:00:00", utc_day(t), utc_hour_of_day(t)))
 
 
 def utc_text(ts) -> Column:
     """An instant as UTC text 'yyyy-MM-dd HH:mm:ss.SSSSSS'."""
     t = _col(ts)
     micros_of_day = F.pmod(F.unix_micros(t), F.lit(_MICROS_PER_DAY))
-    return F.format_string(
+    return F.when(t.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d.%06d",
         utc_day(t),
         (micros_of_day / F.lit(_MICROS_PER_HOUR)).cast("int"),
         F.pmod((micros_of_day / F.lit(60_000_000)).cast("long"), F.lit(60)),
         F.pmod((micros_of_day / F.lit(1_000_000)).cast("long"), F.lit(60)),
         F.pmod(micros_of_day, F.lit(1_000_000)),
-    )
+    ))
 
 
 def hour_start(hour_text) -> Column:

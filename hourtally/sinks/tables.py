@@ -30,18 +30,25 @@ def sql_string(value: str) -> str:
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition_cols: Sequence[str],
                  location: str | None = None) -> str:
-    """CREATE TABLE IF NOT EXISTS with the given schema, partitioned as given."""
+    """CREATE TABLE IF NOT EXISTS with the given schema, partitioned as given.
+
+    The table itself declares dynamic partition overwrite, so an overwrite
+    replaces only the partitions it writes whatever the session setting is.
+    """
     cols = ", ".join(f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(_quote_ident(c) for c in partition_cols)
     loc = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}){loc}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+        f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({parts}){loc}"
+    )
     return name
 
 
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions that ``df`` has rows for."""
     cols = df.sparkSession.table(name).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    df.select(*cols).write.insertInto(name, overwrite=True)
 
 
 def append_rows(df: DataFrame, name: str) -> None:
