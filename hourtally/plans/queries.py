@@ -260,16 +260,16 @@ def load_events_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the hourly job ------------------------------------------------------------------------
 
-def _job_roots(spark: SparkSession, name: str) -> tuple[str, str, str, str]:
+def _job_roots(spark: SparkSession, name: str) -> tuple[str, str, str, str, str]:
     work = scratch_path(spark, name)
-    return f"{work}/lake", f"{work}/stage", f"{work}/ledger", "rollup_" + work.rsplit("-", 1)[-1]
+    return f"{work}/lake", f"{work}/stage", f"{work}/ledger", "rollup_" + work.rsplit("-", 1)[-1], f"{work}/table"
 
 
 def run_hourly_job(spark: SparkSession, folder: str, partition_key: str = "2024-01-02-11:00",
                    origin: str = "prod-app") -> DataFrame:
-    lake, stage, ledger_root, table = _job_roots(spark, "hourly")
+    lake, stage, ledger_root, table, location = _job_roots(spark, "hourly")
     _run_hourly_job(spark, partition_key, origin, _lines(spark, folder), _origins(spark, folder), lake, stage,
-                    ledger_root, table)
+                    ledger_root, table, table_location=location)
     from hourtally.plans.hourly import resolve_partition_key
 
     _, hour = resolve_partition_key(partition_key)
@@ -278,9 +278,9 @@ def run_hourly_job(spark: SparkSession, folder: str, partition_key: str = "2024-
 
 def backfill_slices(spark: SparkSession, folder: str, first_hour: str = FIRST_DATA_HOUR,
                     last_hour: str = DEFAULT_LAST_DATA_HOUR) -> DataFrame:
-    lake, stage, ledger_root, table = _job_roots(spark, "backfill")
+    lake, stage, ledger_root, table, location = _job_roots(spark, "backfill")
     _backfill(spark, _lines(spark, folder), _origins(spark, folder), lake, stage, ledger_root, first_hour,
-              last_hour, table=table)
+              last_hour, table=table, table_location=location)
     return spark.table(table).select(*ROLLUP_COLUMNS)
 
 

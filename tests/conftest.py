@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="hourtally-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -54,7 +54,8 @@ def test_hourly_job_matches_golden_rollup_and_rerun_is_harmless(spark, workdir):
     lines = _lines(spark, landing)
     slice_ = slices_frame(spark, [("2024-01-01 10:00:00", "prod-app")])
     for _ in range(2):
-        run_hourly_job(spark, "2024-01-01-11:00", "prod-app", lines, origins_frame(spark), *roots, table=table)
+        run_hourly_job(spark, "2024-01-01-11:00", "prod-app", lines, origins_frame(spark), *roots, table=table,
+                       table_location=os.path.join(workdir, "table"))
         got = {
             (r.a_unique_identifier, r.another_id, r.event_type, r.event_count, r._surrogate_key)
             for r in slice_table_rows(spark, slice_, table).collect()
@@ -73,7 +74,7 @@ def test_hourly_job_fails_on_invalid_unit_and_leaves_table(spark, workdir):
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     with pytest.raises(SliceValidationError):
         run_hourly_job(spark, "2024-01-01-11:00", "prod-app", _lines(spark, landing), origins_frame(spark), *roots,
-                       table=table)
+                       table=table, table_location=os.path.join(workdir, "table"))
 
 
 def test_read_events_json_strict(spark, workdir):
