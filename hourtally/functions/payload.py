@@ -65,12 +65,20 @@ def bad_time(c) -> Column:
     return t.isNotNull() & (~F.coalesce(t.rlike(ISO_INSTANT_PATTERN), F.lit(False)) | parse_event_time(t).isNull())
 
 
-def invalid_reason(body, parsed: Column) -> Column:
-    """First failed check: 'not_json', 'bad_id', 'bad_time'; NULL for a valid line."""
+def invalid_reason(body, parsed: Column, parsed_time: Column | None = None,
+                   one_object: Column | None = None) -> Column:
+    """First failed check: 'not_json', 'bad_id', 'bad_time'; NULL for a valid line.
+
+    ``parsed_time`` and ``one_object`` may pass already computed columns so
+    the checks are not evaluated twice.
+    """
+    obj = one_object if one_object is not None else is_one_object(body, parsed)
+    t = parsed["occurred_at"]
+    time_bad = bad_time(t) if parsed_time is None else (t.isNotNull() & parsed_time.isNull())
     return (
-        F.when(~is_one_object(body, parsed), F.lit(REASON_NOT_JSON))
+        F.when(~obj, F.lit(REASON_NOT_JSON))
         .when(bad_id(parsed["a_unique_identifier"]) | bad_id(parsed["another_id"]), F.lit(REASON_BAD_ID))
-        .when(bad_time(parsed["occurred_at"]), F.lit(REASON_BAD_TIME))
+        .when(time_bad, F.lit(REASON_BAD_TIME))
     )
 
 

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hourtally.sources.tables import path_exists
+
 
 def table_name_for(prefix: str, location: str) -> str:
     """A stable catalog name for the table stored at ``location``."""
@@ -34,7 +36,10 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
 
     The table itself declares dynamic partition overwrite, so an overwrite
     replaces only the partitions it writes whatever the session setting is.
+    When the table is first registered over a location that already holds
+    data, its partition folders are recovered into the catalog.
     """
+    existed = spark.catalog.tableExists(name)
     cols = ", ".join(f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(_quote_ident(c) for c in partition_cols)
     loc = f" LOCATION {sql_string(location)}" if location else ""
@@ -42,6 +47,8 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({parts}){loc}"
     )
+    if not existed and location and path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 

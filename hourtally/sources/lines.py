@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourtally.functions.eventtime import parse_event_time
-from hourtally.functions.payload import invalid_reason, json_payload, parse_body
+from hourtally.functions.payload import invalid_reason, is_one_object, json_payload, parse_body
 
 
 def read_event_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
@@ -49,20 +49,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed event columns and ``reason`` (NULL for a valid line).
 
     Columns added: the six event values (ids as int, ``occurred_at`` as an
-    instant, ``raw`` as JSON text) and ``reason``.
+    instant, ``raw`` as JSON text) and ``reason``.  The body is parsed once,
+    and the parsed time and the check result are separate columns, so no check
+    is evaluated more than once per line.
     """
-    parsed = lines.withColumn("_p", parse_body("body"))
     p = F.col("_p")
-    reason = invalid_reason("body", p)
-    return parsed.select(
-        *[c for c in lines.columns],
-        reason.alias("reason"),
-        F.when(reason.isNull(), p["a_unique_identifier"].try_cast("int")).alias("a_unique_identifier"),
-        F.when(reason.isNull(), p["another_id"].try_cast("int")).alias("another_id"),
-        F.when(reason.isNull(), p["event_type"]).alias("event_type"),
-        F.when(reason.isNull(), parse_event_time(p["occurred_at"])).alias("occurred_at"),
-        F.when(reason.isNull(), p["source"]).alias("source"),
-        F.when(reason.isNull(), json_payload(p["raw"], F.col("body"))).alias("raw"),
+    staged = (
+        lines.withColumn("_p", parse_body("body"))
+        .withColumn("_t", parse_event_time(p["occurred_at"]))
+        .withColumn("_obj", is_one_object("body", p))
+    )
+    checked = staged.withColumn("reason", invalid_reason("body", p, F.col("_t"), F.col("_obj")))
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *lines.columns,
+        "reason",
+        F.when(ok, p["a_unique_identifier"].try_cast("int")).alias("a_unique_identifier"),
+        F.when(ok, p["another_id"].try_cast("int")).alias("another_id"),
+        F.when(ok, p["event_type"]).alias("event_type"),
+        F.when(ok, F.col("_t")).alias("occurred_at"),
+        F.when(ok, p["source"]).alias("source"),
+        F.when(ok, json_payload(p["raw"], F.col("body"))).alias("raw"),
     )
 
 
