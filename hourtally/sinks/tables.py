@@ -9,9 +9,11 @@ empty query, which lets Spark's own commit protocol remove its files.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourtally.sources.tables import path_exists
@@ -52,10 +54,36 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
     return name
 
 
-def overwrite_partitions(df: DataFrame, name: str) -> None:
-    """Replace exactly the partitions that ``df`` has rows for."""
+def overwrite_partitions(df: DataFrame, name: str, partition_cols: Sequence[str] = ()) -> dict:
+    """Replace exactly the partitions that ``df`` has rows for.
+
+    With ``partition_cols`` the write also observes which partitions it wrote
+    (an observed metric gathered during the same job, bounded by the number of
+    partitions, not rows) and how many rows; returned as
+    ``{"partitions": [dict, ...], "rows": n}``.
+    """
     cols = df.sparkSession.table(name).columns
-    df.select(*cols).write.insertInto(name, overwrite=True)
+    out = df.select(*cols)
+    if not partition_cols:
+        out.write.insertInto(name, overwrite=True)
+        return {}
+    obs = Observation(f"written-{name}")
+    out = out.observe(obs, F.collect_set(F.struct(*partition_cols)).alias("parts"), F.count(F.lit(1)).alias("rows"))
+    out.write.insertInto(name, overwrite=True)
+    got = obs.get
+    return {"partitions": [r.asDict() for r in got["parts"]], "rows": got["rows"]}
+
+
+def table_partitions(spark: SparkSession, name: str) -> list[dict]:
+    """The table's partitions from the catalog (metadata only, no file is read)."""
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        spec = {}
+        for part in row[0].split("/"):
+            key, value = part.split("=", 1)
+            spec[unquote(key)] = None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+        out.append(spec)
+    return out
 
 
 def append_rows(df: DataFrame, name: str) -> None:
