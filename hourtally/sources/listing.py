@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtally.functions.keys import folder_day, folder_prefix, object_name
+from hourtally.functions.keys import folder_day, folder_prefix
 from hourtally.schemas import DEFAULT_LISTING_ROOT, DEFAULT_ORIGINS
 
 
