@@ -149,11 +149,12 @@ def _job_runs(run_requests: DataFrame, origins: DataFrame, job_name: str) -> Dat
 def invalid_run_requests(run_requests: DataFrame, origins: DataFrame, job_name: str = HOURLY_JOB_NAME) -> DataFrame:
     """Runs of the hourly job whose key does not parse or whose origin is unknown, with the problem."""
     known = F.broadcast(origins.select(F.col("origin").alias("data_origin"), F.lit(True).alias("_known")))
+    cols = run_requests.columns
     r = run_requests.where(F.col("job_name") == job_name).distinct().join(known, "data_origin", "left")
     problem = F.when(partition_key_instant("partition_key").isNull(), "bad_partition_key").when(
         F.col("_known").isNull(), "unknown_origin"
     )
-    return r.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop("_known")
+    return r.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*cols, "problem")
 
 
 def _slice_runs(run_requests: DataFrame, origins: DataFrame, job_name: str) -> DataFrame:

@@ -332,6 +332,11 @@ def rerun_stopped_slices(spark: SparkSession, folder: str) -> DataFrame:
     return scheduling.rerun_stopped_slices(read_table(spark, folder, "run_requests"), _origins(spark, folder))
 
 
+def invalid_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly-job requests set aside because their key does not parse or their origin is unknown."""
+    return scheduling.invalid_run_requests(read_table(spark, folder, "run_requests"), _origins(spark, folder))
+
+
 def slice_status_board(spark: SparkSession, folder: str) -> DataFrame:
     return scheduling.slice_status_board(read_table(spark, folder, "run_requests"), _origins(spark, folder))
 

@@ -500,3 +500,20 @@ SELECT occurred_at_hour_utc, data_origin, last_status, CAST(runs AS BIGINT) AS r
        CAST(successes AS BIGINT) AS successes, CAST(last_duration_s AS BIGINT) AS last_duration_s
 FROM per_slice
 """
+
+INVALID_RUN_REQUESTS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM run_requests WHERE job_name = 'hourly_rollup_job'),
+checked AS (
+    SELECT r.*,
+           CASE WHEN NOT coalesce(regexp_full_match(r.partition_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}:[0-9]{2}')
+                                  AND try_strptime(r.partition_key, '%Y-%m-%d-%H:%M') IS NOT NULL, false)
+                THEN 'bad_partition_key'
+                WHEN r.data_origin IS NULL OR r.data_origin NOT IN (SELECT origin FROM data_origins)
+                THEN 'unknown_origin' END AS problem
+    FROM runs r
+)
+SELECT run_id, job_name, partition_key, data_origin, status, launched_by,
+       CAST(timezone('UTC', start_time) AS TIMESTAMP) AS start_time,
+       CAST(timezone('UTC', end_time) AS TIMESTAMP) AS end_time, problem
+FROM checked WHERE problem IS NOT NULL
+"""
