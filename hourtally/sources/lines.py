@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from hourtally.functions.eventtime import parse_event_time
 from hourtally.functions.payload import invalid_reason, is_one_object, json_payload, parse_body
+from hourtally.schemas import LINES_SCHEMA
+from hourtally.sources.tables import path_exists
 
 
 def read_event_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """Read event files as text, one row per line with its 1-based number.
 
     ``object_key`` is the file path relative to ``root`` when given, else the
-    full path.
+    full path.  Missing paths read as no lines: an empty or absent folder is a
+    normal, empty input.
     """
-    plist = [paths] if isinstance(paths, str) else list(paths)
+    plist = [p for p in ([paths] if isinstance(paths, str) else list(paths)) if path_exists(spark, p)]
+    if not plist:
+        return spark.createDataFrame([], LINES_SCHEMA)
     raw = (
         spark.read.option("recursiveFileLookup", "true").text(plist)
         .select(

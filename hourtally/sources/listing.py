@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourtally.functions.keys import folder_day, folder_prefix
 from hourtally.schemas import DEFAULT_LISTING_ROOT, DEFAULT_ORIGINS
+from hourtally.sources.tables import path_exists
 
 
 def origins_frame(spark: SparkSession, origins: Sequence[str] = DEFAULT_ORIGINS,
@@ -66,6 +67,8 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     content is read.  Keys are relative to ``root``.
     """
     base = root.rstrip("/") + "/"
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp, file_path string")
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
         .select("path", "length", "modificationTime")

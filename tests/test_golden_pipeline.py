@@ -86,3 +86,14 @@ def test_read_events_json_strict(spark, workdir):
     write_lines(landing, f"{FOLDER}/c.json.gz", ['{"a_unique_identifier":3.7}'])
     with pytest.raises(Exception, match="invalid event line"):
         read_events_json(spark, os.path.join(landing, "some-partition"), root=landing).collect()
+
+
+def test_missing_or_empty_folder_writes_nothing_and_reports_zero(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    lake = os.path.join(workdir, "lake")
+    lines = read_event_lines(spark, os.path.join(landing, "some-partition"), root=landing)
+    assert lines.count() == 0
+    metrics = ingest_events(spark, lines, list_objects(spark, landing), origins_frame(spark), lake,
+                            "2024-01-01", "2024-01-01")
+    assert {(r.status, r.total_target_files, r.rows_written) for r in metrics.collect()} == {("empty", 0, 0)}
+    assert read_event_lake(spark, lake).count() == 0
