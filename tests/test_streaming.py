@@ -56,3 +56,35 @@ def test_rewritten_file_is_not_read_again(spark, workdir):
     write_lines(landing, f"{FOLDER}/a.json.gz", FILE_A + FILE_B)
     run_event_stream(spark, landing, origins, checkpoint, targets)
     assert read_stream_lake(spark, targets.lake_root).count() == 6
+
+
+def test_windowed_counts_close_with_watermark_and_drop_late_events(spark, workdir):
+    from hourtally.streaming.events import hourly_counts_stream
+
+    landing = os.path.join(workdir, "landing")
+    out, checkpoint = os.path.join(workdir, "counts"), os.path.join(workdir, "checkpoint")
+    origins = origins_frame(spark)
+
+    def run():
+        stream = hourly_counts_stream(spark, landing, origins, watermark="2 hours")
+        q = (stream.writeStream.format("parquet").outputMode("append").option("path", out)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    write_lines(landing, f"{FOLDER}/a.json.gz", FILE_A)
+    run()
+    # Made-up events much later advance the watermark past 2024-01-01 and close its windows.
+    write_lines(landing, "some-partition/prod-app/2024-01-03/d.json.gz",
+                ['{"a_unique_identifier":9,"event_type":"click","occurred_at":"2024-01-03T12:00:00Z"}'])
+    run()
+    # A made-up event for a closed window arrives afterwards and is dropped.
+    write_lines(landing, "some-partition/prod-app/2024-01-03/e.json.gz",
+                ['{"a_unique_identifier":9,"event_type":"click","occurred_at":"2024-01-01T10:30:00Z"}'])
+    run()
+    run()
+    got = {(r.occurred_at_hour_utc, r.event_type): r.events for r in spark.read.parquet(out).collect()}
+    assert got[("2024-01-01 10:00:00", "click")] == 3
+    assert got[("2024-01-01 10:00:00", "view")] == 1
+    assert got[("2024-01-01 11:00:00", "view")] == 1
+    assert got[("2023-12-31 22:00:00", "view")] == 1
+    assert ("2024-01-03 12:00:00", "click") not in got
