@@ -38,14 +38,14 @@ from hourtally.sinks.lake import compact_event_lake as _compact
 from hourtally.sinks.lake import write_event_lake as _write_lake
 from hourtally.sinks.stage import export_rollup as _export
 from hourtally.sources.lake import read_event_lake as _read_lake
-from hourtally.sources.lines import strict_events
+from hourtally.sources.lines import spread_lines, strict_events
 from hourtally.sources.listing import source_file_manifest
 from hourtally.sources.stage import stage_manifest
 from hourtally.sources.tables import read_table
 
 
 def _lines(spark, folder):
-    return read_table(spark, folder, "activity_lines")
+    return spread_lines(read_table(spark, folder, "activity_lines"))
 
 
 def _listing(spark, folder):

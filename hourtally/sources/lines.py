@@ -44,6 +44,20 @@ def read_event_lines(spark: SparkSession, paths: str | Sequence[str], root: str
     return raw.select(key.alias("object_key"), F.row_number().over(w).cast("int").alias("line_no"), "body")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the input has fewer splits than cores.
+
+    Parsing is the CPU-heavy step.  A small input stored in a few large row
+    groups would otherwise be parsed by a few tasks; it is then redistributed
+    round-robin.  With many input splits, the normal case for large inputs,
+    the lines are returned unchanged and nothing is shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _escape(text: str) -> str:
     import re
 
