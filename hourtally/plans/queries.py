@@ -231,9 +231,11 @@ def compact_event_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Lake -> hourly rollup -> one staged file per slice; returns the staged rows."""
+    from hourtally.plans.rollup import stage_rollup as _stage
+
     root = _ingested_lake(spark, folder, "lake")
     stage = scratch_path(spark, "stage")
-    _export(spark, rollup_rows(_read_lake(spark, root)), stage)
+    _stage(spark, root, stage)
     return spark.read.parquet(stage).select(*ROLLUP_COLUMNS)
 
 
