@@ -76,10 +76,17 @@ def overwrite_partitions(df: DataFrame, name: str, partition_cols: Sequence[str]
     return {"partitions": [r.asDict() for r in got["parts"]], "rows": got["rows"]}
 
 
-def table_partitions(spark: SparkSession, name: str) -> list[dict]:
-    """The table's partitions from the catalog (metadata only, no file is read)."""
+def table_partitions(spark: SparkSession, name: str, prefix: Mapping[str, str] | None = None) -> list[dict]:
+    """The table's partitions from the catalog (metadata only, no file is read).
+
+    ``prefix`` fixes leading partition columns, so the catalog returns only
+    partitions below them (one day of a lake instead of all its years).
+    """
+    spec = ""
+    if prefix:
+        spec = " PARTITION (" + ", ".join(f"{_quote_ident(k)} = {sql_string(v)}" for k, v in prefix.items()) + ")"
     out = []
-    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+    for row in spark.sql(f"SHOW PARTITIONS {name}{spec}").collect():
         spec = {}
         for part in row[0].split("/"):
             key, value = part.split("=", 1)
