@@ -141,3 +141,46 @@ def file_validation_status(lines: DataFrame, listing: DataFrame, origins: DataFr
         "object_key", "event_origin", "folder_day",
         F.col("lines").cast("bigint"), F.col("invalid_lines").cast("bigint"), "unit_failed",
     )
+
+
+def unit_quality_summary(lines: DataFrame, listing: DataFrame, origins: DataFrame) -> DataFrame:
+    """One row per origin folder day that has listed objects, with every quality signal.
+
+    files: non-empty '.json.gz' objects; redelivered_files: those whose etag is
+    listed under another non-empty event file too; lines and invalid_lines;
+    and over valid lines: repeated_lines (lines beyond the first copy of each
+    identical text in the unit), late_lines (UTC date differs from the folder),
+    future_lines (stamped after the file was written) and null_time_lines.
+    Lines are aggregated per file first, so the listing meets one row per file.
+    """
+    listed = attach_origin_folder(listing, origins)
+    event = F.col("object_key").endswith(".json.gz") & (F.col("size_bytes") > 0)
+    shared = (
+        listing.where(F.col("object_key").endswith(".json.gz") & (F.col("size_bytes") > 0))
+        .groupBy("etag").agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") >= 2).select("etag", F.lit(True).alias("_shared"))
+    )
+    files = listed.join(shared, "etag", "left").groupBy(*UNIT).agg(
+        F.count(F.when(event, 1)).alias("files"),
+        F.count(F.when(event & F.coalesce(F.col("_shared"), F.lit(False)), 1)).alias("redelivered_files"),
+    )
+    parsed = parsed_event_lines(lines, origins).join(listing.select("object_key", "last_modified"), "object_key", "left")
+    valid = F.col("reason").isNull()
+    timed = valid & F.col("occurred_at").isNotNull()
+    per_file = parsed.groupBy(*UNIT, "object_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("reason").alias("invalid_lines"),
+        F.count(F.when(timed & (F.col("occurred_at_date_utc") != F.col("folder_day")), 1)).alias("late_lines"),
+        F.count(F.when(timed & (F.col("occurred_at") > F.col("last_modified")), 1)).alias("future_lines"),
+        F.count(F.when(valid & F.col("occurred_at").isNull(), 1)).alias("null_time_lines"),
+    )
+    per_unit = per_file.groupBy(*UNIT).agg(*[F.sum(c).alias(c) for c in
+                                             ("lines", "invalid_lines", "late_lines", "future_lines", "null_time_lines")])
+    repeats = (
+        parsed.where(valid).groupBy(*UNIT, "body").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*UNIT).agg(F.sum(F.col("_n") - 1).alias("repeated_lines"))
+    )
+    out = files.join(per_unit, list(UNIT), "left").join(repeats, list(UNIT), "left")
+    counts = ["files", "redelivered_files", "lines", "invalid_lines", "repeated_lines", "late_lines", "future_lines",
+              "null_time_lines"]
+    return out.select(*UNIT, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

@@ -123,6 +123,11 @@ def file_validation_status(spark: SparkSession, folder: str) -> DataFrame:
     return quality.file_validation_status(_lines(spark, folder), _listing(spark, folder), _origins(spark, folder))
 
 
+def unit_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quality signal of each origin folder day in one row."""
+    return quality.unit_quality_summary(_lines(spark, folder), _listing(spark, folder), _origins(spark, folder))
+
+
 # ---- listing and units ---------------------------------------------------------------------
 
 def list_source_files(spark: SparkSession, folder: str) -> DataFrame:

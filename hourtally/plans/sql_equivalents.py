@@ -517,3 +517,56 @@ SELECT run_id, job_name, partition_key, data_origin, status, launched_by,
        CAST(timezone('UTC', end_time) AS TIMESTAMP) AS end_time, problem
 FROM checked WHERE problem IS NOT NULL
 """
+
+UNIT_QUALITY_SUMMARY_SQL = PARSED_LINES_CTE + """
+, listed AS (
+    SELECT l.*, o.origin AS event_origin,
+           regexp_extract(l.object_key, '^(.*/)([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$', 2) AS folder_day
+    FROM object_listing l
+    JOIN data_origins o
+      ON regexp_extract(l.object_key, '^(.*/)([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$', 1) = o.listing_prefix
+),
+listed_dated AS (
+    SELECT * FROM listed
+    WHERE folder_day <> '' AND strftime(try_strptime(folder_day, '%Y-%m-%d'), '%Y-%m-%d') = folder_day
+),
+shared AS (
+    SELECT etag FROM object_listing WHERE object_key LIKE '%.json.gz' AND size_bytes > 0
+    GROUP BY etag HAVING count(*) >= 2
+),
+files AS (
+    SELECT event_origin, folder_day,
+           count(*) FILTER (WHERE object_key LIKE '%.json.gz' AND size_bytes > 0) AS files,
+           count(*) FILTER (WHERE object_key LIKE '%.json.gz' AND size_bytes > 0
+                            AND etag IN (SELECT etag FROM shared)) AS redelivered_files
+    FROM listed_dated GROUP BY ALL
+),
+timed_lines AS (
+    SELECT p.*, CAST(timezone('UTC', o.last_modified) AS TIMESTAMP) AS last_modified,
+           strftime(p.occurred_at, '%Y-%m-%d') AS day
+    FROM parsed p LEFT JOIN object_listing o USING (object_key)
+),
+per_unit AS (
+    SELECT event_origin, folder_day, count(*) AS lines, count(reason) AS invalid_lines,
+           count(*) FILTER (WHERE reason IS NULL AND occurred_at IS NOT NULL AND day <> folder_day) AS late_lines,
+           count(*) FILTER (WHERE reason IS NULL AND occurred_at IS NOT NULL AND occurred_at > last_modified)
+               AS future_lines,
+           count(*) FILTER (WHERE reason IS NULL AND occurred_at IS NULL) AS null_time_lines
+    FROM timed_lines GROUP BY ALL
+),
+repeats AS (
+    SELECT event_origin, folder_day, sum(n - 1) AS repeated_lines
+    FROM (SELECT event_origin, folder_day, body, count(*) AS n FROM parsed WHERE reason IS NULL GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT f.event_origin, f.folder_day,
+       CAST(f.files AS BIGINT) AS files, CAST(f.redelivered_files AS BIGINT) AS redelivered_files,
+       CAST(coalesce(u.lines, 0) AS BIGINT) AS lines, CAST(coalesce(u.invalid_lines, 0) AS BIGINT) AS invalid_lines,
+       CAST(coalesce(r.repeated_lines, 0) AS BIGINT) AS repeated_lines,
+       CAST(coalesce(u.late_lines, 0) AS BIGINT) AS late_lines,
+       CAST(coalesce(u.future_lines, 0) AS BIGINT) AS future_lines,
+       CAST(coalesce(u.null_time_lines, 0) AS BIGINT) AS null_time_lines
+FROM files f
+LEFT JOIN per_unit u USING (event_origin, folder_day)
+LEFT JOIN repeats r USING (event_origin, folder_day)
+"""
