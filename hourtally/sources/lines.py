@@ -8,6 +8,7 @@ a row number over the read position.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ def read_event_lines(spark: SparkSession, paths: str | Sequence[str], root: str
     w = Window.partitionBy("file_path").orderBy("_pos")
     key = F.col("file_path")
     if root is not None:
-        key = F.regexp_replace(key, r"^.*?" + _escape(root.rstrip("/").split(":", 1)[-1]) + "/", "")
+        key = F.regexp_replace(key, r"^.*?" + re.escape(root.rstrip("/").split(":", 1)[-1]) + "/", "")
     return raw.select(key.alias("object_key"), F.row_number().over(w).cast("int").alias("line_no"), "body")
 
 
@@ -58,12 +59,6 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed event columns and ``reason`` (NULL for a valid line).
 

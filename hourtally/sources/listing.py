@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,16 +74,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split(":", 1)[-1].lstrip("/")), "")
     return files.select(
         rel.alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         F.col("path").alias("file_path"),
     )
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)

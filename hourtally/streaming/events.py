@@ -13,6 +13,7 @@ are checked.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,7 +62,7 @@ def number_lines(batch: DataFrame, landing_root: str) -> DataFrame:
     """(object_key, line_no, body) of one micro-batch; a file is read in order by one task."""
     root = landing_root.rstrip("/").split(":", 1)[-1]
     path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
-    key = F.regexp_replace(path, r"^.*?" + _escape(root) + "/", "")
+    key = F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "")
     w = Window.partitionBy("object_key").orderBy("_pos")
     return (
         batch.withColumn("_pos", F.monotonically_increasing_id())
@@ -71,12 +72,6 @@ def number_lines(batch: DataFrame, landing_root: str) -> DataFrame:
     )
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def _append_new(df: DataFrame, root: str, key_cols: list[str], partition_cols: list[str] | None = None) -> None:
     """Append rows whose key is not yet in the table at ``root`` (replay-safe append)."""
     spark = df.sparkSession
@@ -183,7 +178,7 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
     root = landing_root.rstrip("/").split(":", 1)[-1]
     path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
     lines = raw.select(
-        F.regexp_replace(path, r"^.*?" + _escape(root) + "/", "").alias("object_key"),
+        F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "").alias("object_key"),
         F.lit(0).alias("line_no"),
         "body",
     )
