@@ -115,3 +115,22 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark):
     flat_err = sum(abs(flat - v) for v in actual.values())
     assert err < 0.3 * flat_err
     assert math.isfinite(err)
+
+
+def test_merged_hourly_sketches_estimate_daily_distinct_ids(spark, sf):
+    from hourtally.operators.monitoring import active_ids_over_range, hourly_id_sketches
+
+    lake = q.lake_rows(spark, sf)
+    sketches = hourly_id_sketches(lake).cache()
+    day = sketches.agg(F.min("occurred_at_date_utc")).first()[0]
+    est = {r.event_origin: r.approx_active_ids for r in
+           active_ids_over_range(sketches, f"{day} 00:00:00", f"{day} 23:00:00").collect()}
+    exact = {r.event_origin: r.n for r in lake.where(F.col("occurred_at_date_utc") == day).groupBy("event_origin")
+             .agg(F.count_distinct("a_unique_identifier").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    for origin, n in exact.items():
+        assert abs(est[origin] - n) <= 0.05 * max(n, 1), origin
+    whole = active_ids_over_range(sketches, "2024-01-01 00:00:00", "2024-03-31 23:00:00", by=()).first()
+    total = lake.agg(F.count_distinct("a_unique_identifier")).first()[0]
+    assert abs(whole.approx_active_ids - total) <= 0.05 * total
+    sketches.unpersist()
