@@ -105,3 +105,22 @@ def test_slice_filter_on_written_lake_reads_one_partition(spark, workdir):
     one = filter_slice(read_event_lake(spark, root), "2024-01-01", "2024-01-01 03:00:00", "prod-app")
     files = {r.f for r in one.select(F.input_file_name().alias("f")).collect()}
     assert len(files) == 1 and one.count() == 3
+
+
+def test_export_twice_leaves_one_file_per_slice(spark, workdir):
+    from hourtally.sinks.stage import export_rollup
+
+    data = [_row(i % 3, "2024-01-01", f"2024-01-01 {h:02d}:00:00", o) for i in range(30) for h in (1, 2)
+            for o in ("prod-app", "a-third-place")]
+    roll = rollup_rows(spark.createDataFrame(data, LAKE_SCHEMA).repartition(5), received="fixed")
+    stage = os.path.join(workdir, "stage")
+    for _ in range(2):
+        export_rollup(spark, roll, stage)
+    back = spark.read.parquet(stage).withColumn("f", F.col("_metadata.file_path"))
+    assert back.count() == roll.count()
+    per_slice = {(r.occurred_at_hour_utc, r.event_origin): r.files for r in
+                 back.groupBy("occurred_at_hour_utc", "event_origin").agg(F.count_distinct("f").alias("files")).collect()}
+    assert len(per_slice) == 4 and set(per_slice.values()) == {1}
+    assert set(_files_under(stage)) and all(p.endswith(".snappy.parquet") for p in _files_under(stage))
+    cols = set(spark.read.parquet(next(os.path.join(stage, p) for p in _files_under(stage))).columns)
+    assert {"occurred_at_hour_utc", "event_origin", "_surrogate_key"} <= cols
