@@ -17,6 +17,7 @@ from hourtally.functions.keys import (
     partition_key_for_hour,
     partition_key_instant,
     previous_complete_hour,
+    slice_paths,
     surrogate_key,
 )
 from hourtally.functions.payload import invalid_reason, json_payload, parse_body
@@ -35,6 +36,7 @@ __all__ = [
     "previous_complete_hour",
     "received_at",
     "seconds_between",
+    "slice_paths",
     "surrogate_key",
     "utc_day",
     "utc_hour",

@@ -48,6 +48,21 @@ def export_path(stage_root: str, hour_ts, origin) -> Column:
     )
 
 
+def slice_paths(stage_root: str, hour_ts, origin, listing_root: str = "some-partition/") -> Column:
+    """A slice's paths: where its rollup is exported, and the folder its events are read from.
+
+    ``export_path`` is stage_root/aggregates/rollups/{partition key}/{origin}.parquet;
+    ``input_prefix`` is listing_root/{origin}/{yyyy-MM-dd}/, the whole day folder
+    of the data hour.
+    """
+    h = _col(hour_ts)
+    o = _col(origin)
+    return F.struct(
+        export_path(stage_root, h, o).alias("export_path"),
+        F.concat(F.lit(listing_root), o, F.lit("/"), utc_day(h), F.lit("/")).alias("input_prefix"),
+    )
+
+
 def surrogate_key(origin, event_type, day, hour, identifier) -> Column:
     """Origin, event type, day, hour and identifier joined by '|', NULL parts left out.
 

@@ -147,3 +147,12 @@ def test_folder_day_rejects_impossible_dates(spark):
             ("some-partition/prod-app/a.json.gz",)]
     got = [r.d for r in _rows(spark, keys, "k string").select(folder_day("k").alias("d")).collect()]
     assert got == ["2024-02-29", None, None]
+
+
+def test_slice_paths(spark):
+    from hourtally.functions import slice_paths
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, 0), "prod-app")], "h timestamp, o string")
+    got = df.select(slice_paths("stage/", "h", "o").alias("p")).first().p
+    assert got.export_path == "stage/aggregates/rollups/2024-01-01-11:00/prod-app.parquet"
+    assert got.input_prefix == "some-partition/prod-app/2024-01-01/"
