@@ -21,6 +21,8 @@ PARSE_SCHEMA = (
     "a_unique_identifier string, another_id string, event_type string, occurred_at string, "
     f"source string, raw string, {CORRUPT_FIELD} string"
 )
+# The keys the checks need; passes that only decide validity parse this narrower shape.
+CHECK_SCHEMA = f"a_unique_identifier string, another_id string, occurred_at string, {CORRUPT_FIELD} string"
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -38,9 +40,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_body(body) -> Column:
-    """The line's declared keys as a struct (missing keys are NULL, others dropped)."""
-    return F.from_json(_col(body), PARSE_SCHEMA, PARSE_OPTIONS)
+def parse_body(body, payload: bool = True) -> Column:
+    """The line's declared keys as a struct (missing keys are NULL, others dropped).
+
+    Without ``payload`` only the checked keys are extracted, so large ``raw``
+    values are skipped rather than copied.
+    """
+    return F.from_json(_col(body), PARSE_SCHEMA if payload else CHECK_SCHEMA, PARSE_OPTIONS)
 
 
 def is_one_object(body, parsed: Column) -> Column:

@@ -33,22 +33,22 @@ def event_file_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
     return tag_origin(lines, origins).where(F.col("object_key").endswith(".json.gz"))
 
 
-def parsed_event_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
+def parsed_event_lines(lines: DataFrame, origins: DataFrame, payload: bool = True) -> DataFrame:
     """Event-file lines with parsed values, ``reason`` and UTC day/hour texts."""
-    parsed = parse_lines(event_file_lines(lines, origins))
+    parsed = parse_lines(event_file_lines(lines, origins), payload)
     return parsed.withColumn("occurred_at_date_utc", utc_day("occurred_at")).withColumn(
         "occurred_at_hour_utc", utc_hour("occurred_at")
     )
 
 
-def valid_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame, origins: DataFrame, payload: bool = True) -> DataFrame:
     """Lines that are valid one by one, whatever their unit's outcome."""
-    return parsed_event_lines(lines, origins).where(F.col("reason").isNull())
+    return parsed_event_lines(lines, origins, payload).where(F.col("reason").isNull())
 
 
 def quarantine_bad_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
     """Every invalid line with the first reason it fails, body unchanged."""
-    return parsed_event_lines(lines, origins).where(F.col("reason").isNotNull()).select(
+    return parsed_event_lines(lines, origins, payload=False).where(F.col("reason").isNotNull()).select(
         "object_key", "line_no", "event_origin", "reason", "body"
     )
 
@@ -96,8 +96,9 @@ def ingest_rows(lines: DataFrame, origins: DataFrame, first_day: str, last_day:
     a single-unit run sees the data.  Repeats are kept.  ``failed`` may pass
     the failed-unit set when it was computed already.
     """
-    parsed = parse_lines(scope_lines(lines, origins, first_day, last_day, late_days, units))
-    bad = failed if failed is not None else failed_units(parsed)
+    scoped = scope_lines(lines, origins, first_day, last_day, late_days, units)
+    parsed = parse_lines(scoped)
+    bad = failed if failed is not None else failed_units(parse_lines(scoped, payload=False))
     kept = parsed.join(F.broadcast(bad.select(*UNIT)), list(UNIT), "left_anti").where(
         F.col("occurred_at").isNotNull()
     )
@@ -112,7 +113,7 @@ def ingest_rows(lines: DataFrame, origins: DataFrame, first_day: str, last_day:
 
 def event_time_buckets(lines: DataFrame, origins: DataFrame) -> DataFrame:
     """Instant, UTC day and UTC hour of every valid line that has a time."""
-    return valid_lines(lines, origins).where(F.col("occurred_at").isNotNull()).select(
+    return valid_lines(lines, origins, payload=False).where(F.col("occurred_at").isNotNull()).select(
         "object_key", "line_no", "occurred_at", "occurred_at_date_utc", "occurred_at_hour_utc"
     )
 
@@ -129,7 +130,7 @@ def unit_line_stats(lines: DataFrame, origins: DataFrame, first_day: str, last_d
     ``rows_null_time`` lines without a time; ``rows_out_of_range`` lines dated
     outside the requested days.  The last three assume the unit passes.
     """
-    p = parsed_event_lines(lines, origins)
+    p = parsed_event_lines(lines, origins, payload=False)
     valid = F.col("reason").isNull()
     has_time = valid & F.col("occurred_at").isNotNull()
     in_range = in_days(first_day, last_day, "occurred_at_date_utc")

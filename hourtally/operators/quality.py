@@ -13,7 +13,7 @@ from hourtally.sources.listing import attach_origin_folder
 
 
 def _timed_valid_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
-    return valid_lines(lines, origins).where(F.col("occurred_at").isNotNull())
+    return valid_lines(lines, origins, payload=False).where(F.col("occurred_at").isNotNull())
 
 
 def _with_file_times(df: DataFrame, listing: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _with_file_times(df: DataFrame, listing: DataFrame) -> DataFrame:
 
 def duplicate_event_lines(lines: DataFrame, origins: DataFrame) -> DataFrame:
     """Identical valid line texts seen twice or more within one origin."""
-    v = valid_lines(lines, origins)
+    v = valid_lines(lines, origins, payload=False)
     return (
         v.groupBy("event_origin", "body")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("object_key").alias("files"))
@@ -112,7 +112,7 @@ def late_file_affected_slices(lines: DataFrame, listing: DataFrame, origins: Dat
 def unknown_field_report(lines: DataFrame, origins: DataFrame) -> DataFrame:
     """Top-level keys beyond the six declared ones, per origin: lines and day span."""
     ev = event_file_lines(lines, origins)
-    obj = ev.where(is_one_object("body", parse_body("body")))
+    obj = ev.where(is_one_object("body", parse_body("body", payload=False)))
     keys = obj.select(
         "event_origin", "folder_day", F.explode(F.array_distinct(F.json_object_keys("body"))).alias("field_name")
     ).where(~F.col("field_name").isin(*EVENT_FIELDS))
@@ -132,7 +132,7 @@ def file_validation_status(lines: DataFrame, listing: DataFrame, origins: DataFr
     files = attach_origin_folder(listing, origins).where(F.col("object_key").endswith(".json.gz")).select(
         "object_key", "event_origin", "folder_day"
     )
-    per_file = parsed_event_lines(lines, origins).groupBy("object_key").agg(
+    per_file = parsed_event_lines(lines, origins, payload=False).groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.col("reason")).alias("invalid_lines")
     )
     status = files.join(per_file, "object_key", "left").fillna(0, ["lines", "invalid_lines"])
@@ -164,7 +164,9 @@ def unit_quality_summary(lines: DataFrame, listing: DataFrame, origins: DataFram
         F.count(F.when(event, 1)).alias("files"),
         F.count(F.when(event & F.coalesce(F.col("_shared"), F.lit(False)), 1)).alias("redelivered_files"),
     )
-    parsed = parsed_event_lines(lines, origins).join(listing.select("object_key", "last_modified"), "object_key", "left")
+    parsed = parsed_event_lines(lines, origins, payload=False).join(
+        listing.select("object_key", "last_modified"), "object_key", "left"
+    )
     valid = F.col("reason").isNull()
     timed = valid & F.col("occurred_at").isNotNull()
     per_file = parsed.groupBy(*UNIT, "object_key").agg(

@@ -59,17 +59,19 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, payload: bool = True) -> DataFrame:
     """Add the parsed event columns and ``reason`` (NULL for a valid line).
 
     Columns added: the six event values (ids as int, ``occurred_at`` as an
     instant, ``raw`` as JSON text) and ``reason``.  The body is parsed once,
     and the parsed time and the check result are separate columns, so no check
-    is evaluated more than once per line.
+    is evaluated more than once per line.  Without ``payload`` only the checked
+    keys are extracted (``event_type``, ``source`` and ``raw`` are NULL), for
+    passes that only need validity, ids or time.
     """
     p = F.col("_p")
     staged = (
-        lines.withColumn("_p", parse_body("body"))
+        lines.withColumn("_p", parse_body("body", payload))
         .withColumn("_t", parse_event_time(p["occurred_at"]))
         .withColumn("_obj", is_one_object("body", p))
     )
@@ -80,10 +82,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "reason",
         F.when(ok, p["a_unique_identifier"].try_cast("int")).alias("a_unique_identifier"),
         F.when(ok, p["another_id"].try_cast("int")).alias("another_id"),
-        F.when(ok, p["event_type"]).alias("event_type"),
+        (F.when(ok, p["event_type"]) if payload else F.lit(None).cast("string")).alias("event_type"),
         F.when(ok, F.col("_t")).alias("occurred_at"),
-        F.when(ok, p["source"]).alias("source"),
-        F.when(ok, json_payload(p["raw"], F.col("body"))).alias("raw"),
+        (F.when(ok, p["source"]) if payload else F.lit(None).cast("string")).alias("source"),
+        (F.when(ok, json_payload(p["raw"], F.col("body"))) if payload else F.lit(None).cast("string")).alias("raw"),
     )
 
 
