@@ -84,6 +84,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
                 rows.append((*piece, first + bin_, offset))
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInPandas(pack, f"id {kind}, {PIECE_SCHEMA}").withColumnRenamed("id", id_col)
