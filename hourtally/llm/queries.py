@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from hourtally.llm.exact import exact_duplicate_groups
 from hourtally.llm.packing import pack_documents
+from hourtally.llm.pseudo_likelihood import score_documents
 from hourtally.llm.quality import fit_on_sample, score_quality
 from hourtally.llm.secret_scan import secret_report
 from hourtally.llm.simhash import simhash_groups
+from hourtally.llm.token_matrix import token_matrix
+from hourtally.llm.unigram import decode_pieces, encode_pieces
+from hourtally.llm.vector_dedup import near_duplicate_vectors
 from hourtally.sources.tables import read_table
 
 #: Labels of this quarter of the documents stay unseen by the classifier, to measure it.
@@ -49,3 +53,23 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group of equal texts."""
     return exact_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 4096 token ids."""
+    return token_matrix(read_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's words are, given the words around them."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document chunk, and the text that they decode to."""
+    return decode_pieces(encode_pieces(read_table(spark, folder, "documents")))
