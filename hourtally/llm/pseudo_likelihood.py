@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourtally.llm.components import saved
+
 CLASSES = 64
 VOCABULARY = CLASSES * CLASSES
 #: The last two numbers stand for all rarer words and for the places beyond a text's ends.
@@ -112,14 +114,18 @@ def frequent_words(docs: DataFrame, text: str) -> dict[bytes, int]:
                 own.update(body.lower().split())
             yield pd.DataFrame({"word": list(own), "n": list(own.values())})
 
-    top = (
-        docs.select(text).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(RARE).select("word").collect()
-    )
+    counts = saved(docs.select(text).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # Frequencies by power of two give a floor, so that only a small multiple of the vocabulary is ever sorted.
+    power, floor, found = F.floor(F.log2("n")), 0, 0
+    for row in sorted(counts.groupBy(power.alias("power")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        floor, found = row["power"], found + row["words"]
+        if found >= RARE:
+            break
+    top = counts.where(power >= floor).orderBy(F.desc("n"), "word").limit(RARE).select("word").collect()
     return {bytes(row["word"]): i for i, row in enumerate(top)}
 
 
-def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked: float = 0.15, rate: float = 0.1) -> dict[str, np.ndarray]:
+def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked: float = 0.1, rate: float = 0.1) -> dict[str, np.ndarray]:
     """Trains on every document (column ``text``, binary) and returns the averaged network, of fixed size."""
     net = new_network()
 
