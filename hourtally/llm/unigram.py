@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +25,7 @@ from hourtally.llm.components import saved
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 ENCODED_SCHEMA = "chunk int, ids array<int>"
+_NO_IDS = np.zeros(0, np.int32)
 
 
 class PieceModel:
@@ -36,7 +37,7 @@ class PieceModel:
     Spaces count as letters of the piece after them, as pieces hold them only in front.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         model = SentencePieceProcessor(model_file=path)
         self.text = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.first_byte = next(i for i in range(len(self.text)) if model.is_byte(i))
@@ -50,7 +51,9 @@ class PieceModel:
         total = sum(weights)
         self.scores.update((self.text[i], float(round(1000 * math.log(w / total)))) for i, w in zip(plain, weights, strict=True))
         self.unknown = min(s for s in self.scores.values() if s is not None) - 10_000
-        self.max_words, self.known = max_words, {}
+        self.bytes_of = [t.replace(SPACE, " ").encode() for t in self.text]
+        self.bytes_of[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
+        self.words = _Words(self, max_words)
 
     def _paths(self, text: str, start: int, stop: int) -> tuple[list[float | None], list[int]]:
         """For pieces that begin from ``start`` on and before ``stop``: the best score up to each place, and the place before."""
@@ -84,18 +87,18 @@ class PieceModel:
             end = back[end]
         return ids[::-1]
 
-    def _word(self, word: str) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            found = self._trace(word, self._paths(word, 0, len(word))[1], 0, len(word))
-            if len(self.known) >= self.max_words:
-                self.known.clear()
-            self.known[word] = found
-        return found
+    def best_ids(self, text: str) -> bytes:
+        return np.array(self._trace(text, self._paths(text, 0, len(text))[1], 0, len(text)), "<u4").tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text, or of a chunk between two places where pieces end."""
-        return [i for word in _SEGMENT.findall(text) for i in self._word(word)]
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text, or of a chunk between two places where pieces end; spaces are SPACE here."""
+        if len(self.words) > self.words.most:
+            self.words.clear()
+        if text.startswith(SPACE) and SPACE * 2 not in text:
+            parts = map(self.words.__getitem__, text[1:].split(SPACE))
+        else:
+            parts = (self.words[w[1:]] if w[0] == SPACE and w[1:2] != SPACE else self.best_ids(w) for w in _SEGMENT.findall(text))
+        return np.frombuffer(b"".join(parts), "<i4")
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores for a chunk of ``size`` characters, with a few of the next chunk behind them.
@@ -111,11 +114,20 @@ class PieceModel:
                     matrix[i, j] = best[size + j]
         return matrix
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, spaces restored."""
-        last = self.first_byte + 255
-        parts = (bytes([i - self.first_byte]) if self.first_byte <= i <= last else self.text[i].encode() for i in ids)
-        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of the ids, with plain spaces."""
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class _Words(dict):
+    """Ids of each word behind one space, found when first asked for."""
+
+    def __init__(self, model: PieceModel, most: int):
+        self.model, self.most = model, most
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.model.best_ids(SPACE + word)
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +183,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = piece_model(path)
         for batch in batches:
-            ids = [own.encode(SPACE + t.replace(" ", SPACE)) if t else [] for t in batch["text"]]
+            ids = [own.encode(SPACE + t.replace(" ", SPACE)) if t else _NO_IDS for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,19 +215,20 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
 
 
 def _chunk_matrix(model: PieceModel, text: str, size: int) -> np.ndarray:
-    """The chunk's transfer matrix.  No piece spans a word's start, so only the outer words need every way in and out."""
+    """The chunk's transfer matrix, up to a constant.
+
+    No piece spans a word's start, so only the outer words need every way in and out; the
+    words between them add the same to all entries and are left out.
+    """
     starts = [m.start() for m in _SEGMENT.finditer(text) if 0 < m.start() <= size]
     if not starts:
         return model.transfer(text, size)
     first, last = starts[0], starts[-1]
-    ahead = model.transfer(text[:first], first)[:, :1]
-    inner = sum(model._paths(w, 0, len(w))[0][-1] for w in _SEGMENT.findall(text[first:last]))
-    behind = model.transfer(text[last:], size - last)[:1]
-    return ahead + inner + behind
+    return model.transfer(text[:first], first)[:, :1] + model.transfer(text[last:], size - last)[:1]
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "ids", into: str = "text") -> DataFrame:
     """Adds the text of each row's ids.  A document's chunks in turn give its text behind one leading space."""
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decode = F.pandas_udf(lambda rows: pd.Series([piece_model(path).decode(r) for r in rows], dtype="object"), "string")
+    decode = F.pandas_udf(lambda rows: pd.Series([piece_model(path).decode(r.tolist()) for r in rows], dtype="object"), "string")
     return encoded.withColumn(into, decode(F.col(ids)))
