@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourtally.llm.exact import exact_duplicate_groups
 from hourtally.llm.packing import pack_documents
+from hourtally.llm.passages import remove_repeated_passages
 from hourtally.llm.pseudo_likelihood import score_documents
 from hourtally.llm.quality import fit_on_sample, score_quality
 from hourtally.llm.secret_scan import secret_report
@@ -73,3 +74,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document chunk, and the text that they decode to."""
     return decode_pieces(encode_pieces(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
