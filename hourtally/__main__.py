@@ -50,13 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     lake, stage, ledger = f"{work}/lake", args.stage or f"{work}/stage", f"{work}/ledger"
     table_location = f"{work}/table"
 
-    def lines():
-        return read_event_lines(spark, f"{args.events.rstrip('/')}/{args.listing_root}", root=args.events)
+    def lines(folder: str = ""):
+        return read_event_lines(spark, f"{args.events.rstrip('/')}/{args.listing_root.rstrip('/')}{folder}", root=args.events)
 
     if args.command == "hourly-job":
-        from hourtally.plans.hourly import run_hourly_job
+        from hourtally.plans.hourly import resolve_partition_key, run_hourly_job
 
-        run_hourly_job(spark, args.key, args.origin, lines(), origins, lake, stage, ledger, args.table,
+        day_folder = f"/{args.origin}/{resolve_partition_key(args.key)[0]}"
+        run_hourly_job(spark, args.key, args.origin, lines(day_folder), origins, lake, stage, ledger, args.table,
                        table_location=table_location).show(truncate=False)
     elif args.command == "backfill":
         from hourtally.plans.hourly import backfill_slices

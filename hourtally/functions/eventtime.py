@@ -14,7 +14,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 # ISO-8601 date-time: 'T' or space, seconds, optional fraction, optional 'Z' or +hh:mm offset.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 _HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
@@ -29,7 +29,8 @@ def parse_event_time(text) -> Column:
     Returns NULL for NULL or for text that is not an ISO-8601 date-time.
     """
     t = _col(text)
-    with_zone = F.when(t.rlike(_HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    micros = F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+", "$1")
+    with_zone = F.when(t.rlike(_HAS_OFFSET), micros).otherwise(F.concat(micros, F.lit("Z")))
     return F.when(t.rlike(ISO_INSTANT_PATTERN), with_zone.try_cast("timestamp"))
 
 

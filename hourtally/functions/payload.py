@@ -53,13 +53,16 @@ def is_one_object(body, parsed: Column) -> Column:
     """True when the text is exactly one JSON object with nothing after it."""
     b = _col(body)
     one_value = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    return F.coalesce(one_value & b.rlike(r"^\s*\{") & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
+    # Text after the object can only end that array early with a bracket, which no object would take.
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), b, F.lit("}"))).isNotNull()
+    nothing_after = F.when(b.rlike(r"\}\s*\]"), in_object).otherwise(F.lit(True))
+    return F.coalesce(one_value & nothing_after & b.rlike(r"^\s*\{") & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
 
 
 def is_int32_text(c) -> Column:
     t = _col(c)
     in_range = t.try_cast("bigint").between(-2147483648, 2147483647)
-    return F.coalesce(t.rlike(r"^-?[0-9]{1,10}$") & in_range, F.lit(False))
+    return F.coalesce(t.rlike(r"^-?[0-9]+$") & in_range, F.lit(False))
 
 
 def bad_id(c) -> Column:
@@ -97,15 +100,12 @@ def json_payload(raw_text, body) -> Column:
     """The ``raw`` value as JSON text; JSON null and absence are SQL NULL.
 
     ``raw_text`` is the reader's text of the value.  Non-string values already
-    are JSON text; a string value comes back unquoted and is quoted again.  A
-    text that is not one JSON value can only have been a string.  A text that
-    is one JSON scalar (such as 12 or true) was a string only if the line spells
-    the value with a quote.  A string whose content is itself a JSON object or
-    array is indistinguishable here and is carried as that object or array.
+    are JSON text; a string value comes back unquoted and is quoted again.  The
+    value's type is looked up only in lines that spell some "raw" with a quote.
     """
     t = _col(raw_text)
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
-    container = t.rlike(r"^\s*[\[{]")
     quoted_in_line = _col(body).rlike(r'"raw"\s*:\s*"')
-    is_string = ~one_value | (~container & quoted_in_line)
+    kind = F.schema_of_variant(F.from_json(_col(body), "raw variant")["raw"])
+    is_string = F.when(quoted_in_line, F.coalesce(kind == "STRING", ~one_value)).otherwise(~one_value)
     return F.when(t.isNotNull(), F.when(is_string, json_string_literal(t)).otherwise(t))

@@ -54,24 +54,23 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, partition
     return name
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_cols: Sequence[str] = (), fresh: bool = False) -> dict:
+def overwrite_partitions(df: DataFrame, name: str, partition_cols: Sequence[str] = ()) -> dict:
     """Replace exactly the partitions that ``df`` has rows for.
 
     With ``partition_cols`` the write also observes which partitions it wrote
     (an observed metric gathered during the same job, bounded by the number of
     partitions, not rows) and how many rows; returned as
-    ``{"partitions": [dict, ...], "rows": n}``.  ``fresh`` says that none of
-    the partitions the rows can reach exists yet; the rows are then appended,
-    which needs no staging folder or per-partition swap at commit.
+    ``{"partitions": [dict, ...], "rows": n}``.  Files that a stopped run left in
+    such a partition are replaced too, whether or not the catalog knows them.
     """
     cols = df.sparkSession.table(name).columns
     out = df.select(*cols)
     if not partition_cols:
-        out.write.insertInto(name, overwrite=not fresh)
+        out.write.insertInto(name, overwrite=True)
         return {}
     obs = Observation(f"written-{name}")
     out = out.observe(obs, F.collect_set(F.struct(*partition_cols)).alias("parts"), F.count(F.lit(1)).alias("rows"))
-    out.write.insertInto(name, overwrite=not fresh)
+    out.write.insertInto(name, overwrite=True)
     got = obs.get
     return {"partitions": [r.asDict() for r in got["parts"]], "rows": got["rows"]}
 

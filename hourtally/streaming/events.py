@@ -49,8 +49,8 @@ class StreamTargets:
 
 
 def event_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under landing_root/{folder}/{origin}/{day}/ as text lines, oldest first."""
-    reader = spark.readStream.format("text").option("latestFirst", "false")
+    """New files under landing_root/{folder}/{origin}/{day}/ as text lines, oldest first, however old they are."""
+    reader = spark.readStream.format("text").option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_root.rstrip("/") + "/*/*/*/*").select(
@@ -121,9 +121,9 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
                 done = (
                     spark.read.schema(STREAM_LAKE_SCHEMA).parquet(targets.lake_root)
                     .where(F.col("occurred_at_date_utc").isin(days))
-                    .select(SOURCE_FILE).distinct()
+                    .select(SOURCE_FILE, *LAKE_PARTITIONS).distinct()
                 )
-                fresh = rows.join(done, SOURCE_FILE, "left_anti")
+                fresh = rows.join(done, [SOURCE_FILE, *LAKE_PARTITIONS], "left_anti")
             else:
                 fresh = rows
             fresh.hint("rebalance", *LAKE_PARTITIONS).write.mode("append").partitionBy(*LAKE_PARTITIONS).parquet(
