@@ -35,9 +35,10 @@ def _rolling(words: list[bytes], size: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
-def _deal(runs: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray, shards: int, kind: str) -> pd.DataFrame:
+def _deal(runs: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray, shards: int, kind: str,
+          place_kind: str) -> pd.DataFrame:
     """A batch's runs as one row per shard, which takes a few bytes for each run."""
-    keys, place = np.concatenate(runs), np.concatenate(places).astype("<u4")
+    keys, place = np.concatenate(runs), np.concatenate(places).astype(place_kind)
     doc = np.repeat(docs, [len(r) for r in runs])
     shard = (keys % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
@@ -47,16 +48,19 @@ def _deal(runs: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray, sh
     return pd.DataFrame(dict(zip(("shard", "keys", "docs", "places"), (own, *parts), strict=True)))
 
 
-def _meet(kind: str, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Brings equal runs of a shard together and gives the places that ``chosen`` picks, by document."""
+def _meet(kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Brings equal runs of a shard together and gives those that ``chosen`` picks, by document.
+
+    Of blocks and probes it gives the keys, of windows the places.
+    """
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, docs, places = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", kind), ("docs", "<i8"), ("places", "<u4")))
+        keys, docs, places = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", kind), ("docs", "<i8"), ("places", place_kind)))
         order = np.argsort(keys, kind="stable")
         keys, docs, places = keys[order], docs[order], places[order]
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         hit = chosen(docs, places, starts, np.diff(np.append(starts, len(keys))))
-        docs, places = docs[hit], places[hit]
+        docs, places = docs[hit], (keys if place_kind == "<u1" else places)[hit]
         order = np.argsort(docs, kind="stable")
         own, starts = np.unique(docs[order], return_index=True)
         parts = [p.tobytes() for p in np.split(places[order], starts[1:])] if len(own) else []
@@ -65,14 +69,10 @@ def _meet(kind: str, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFram
     return meet
 
 
-def _anchored(block: int) -> Callable[..., np.ndarray]:
+def _anchored(docs, marks, starts, sizes):
     """Runs that several documents hold, at least one of them as a block."""
-
-    def chosen(docs, places, starts, sizes):
-        several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        return np.repeat(several & np.logical_or.reduceat(places % block == 0, starts), sizes)
-
-    return chosen
+    several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
+    return np.repeat(several & (np.maximum.reduceat(marks, starts) > 0), sizes)
 
 
 def _seen_before(docs, places, starts, sizes):
@@ -95,20 +95,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [_rolling(t.split(), block) for t in batch["text"]]
-            yield _deal(runs, [np.arange(len(r)) for r in runs], batch["id"].to_numpy(np.int64), shards, "<u4")
+            marks = [(np.arange(len(r)) % block == 0).astype(np.uint8) for r in runs]
+            yield _deal(runs, marks, batch["id"].to_numpy(np.int64), shards, "<u4", "<u1")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs, places = [], []
             for body, hits in zip(batch["text"], batch["places"], strict=True):
-                own = _rolling(body.split(), window)
+                words = body.split()
+                own, probes = _rolling(words, window), (_rolling(words, block) >> np.uint64(32)).astype("<u4")
                 edges = np.zeros(len(own) + window, np.int64)  # each hit opens the windows that hold it
-                at = np.frombuffer(b"".join(hits), "<u4").astype(np.int64)
+                at = np.flatnonzero(np.isin(probes, np.frombuffer(b"".join(hits), "<u4")))
                 np.add.at(edges, np.minimum(np.maximum(at - (window - block), 0), len(own)), 1)
                 np.add.at(edges, np.minimum(at + 1, len(own)), -1)
                 places.append(np.flatnonzero(np.cumsum(edges)[: len(own)] > 0))
                 runs.append(own[places[-1]])
-            yield _deal(runs, places, batch["id"].to_numpy(np.int64), shards, "<u8")
+            yield _deal(runs, places, batch["id"].to_numpy(np.int64), shards, "<u8", "<u4")
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,12 +126,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                 out.append((doc, len(words), int(len(words) - keep.sum()), hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(out, columns=["id", "n_words", "n_removed", "kept_sha256"]).astype({"id": "Int64"})
 
-    def by_document(dealt: DataFrame, kind: str, chosen: Callable[..., np.ndarray]) -> DataFrame:
-        found = dealt.groupBy("shard").applyInPandas(_meet(kind, chosen), _FOUND)
+    def by_document(dealt: DataFrame, kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> DataFrame:
+        found = dealt.groupBy("shard").applyInPandas(_meet(kind, place_kind, chosen), _FOUND)
         return saved(found.groupBy("id").agg(F.collect_list("places").alias("places")))
 
     named = rows.where("id is not null")
-    hits = by_document(named.mapInPandas(probes, _DEALT), "<u4", _anchored(block))
-    repeats = by_document(named.join(hits.hint("shuffle_hash"), "id").mapInPandas(windows, _DEALT), "<u8", _seen_before)
+    hits = by_document(named.mapInPandas(probes, _DEALT), "<u4", "<u1", _anchored)
+    repeats = by_document(named.join(hits.hint("shuffle_hash"), "id").mapInPandas(windows, _DEALT), "<u8", "<u4", _seen_before)
     kept = rows.join(repeats.hint("shuffle_hash"), "id", "left").mapInPandas(strip, "id long, n_words long, n_removed long, kept_sha256 string")
     return kept.withColumnRenamed("id", id_col)
