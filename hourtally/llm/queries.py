@@ -13,7 +13,7 @@ from hourtally.llm.quality import fit_on_sample, score_quality
 from hourtally.llm.secret_scan import secret_report
 from hourtally.llm.simhash import simhash_groups
 from hourtally.llm.token_matrix import token_matrix
-from hourtally.llm.unigram import decode_pieces, encode_pieces
+from hourtally.llm.unigram import encode_pieces
 from hourtally.llm.vector_dedup import near_duplicate_vectors
 from hourtally.sources.tables import read_table
 
@@ -72,8 +72,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of every document chunk, and the text that they decode to."""
-    return decode_pieces(encode_pieces(read_table(spark, folder, "documents")))
+    """The piece ids of every document chunk, and whether they decode to its text."""
+    return encode_pieces(read_table(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

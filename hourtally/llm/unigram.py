@@ -24,8 +24,10 @@ from hourtally.llm.components import saved
 
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-ENCODED_SCHEMA = "chunk int, ids array<int>"
+ENCODED_SCHEMA = "chunk int, ids array<int>, restored boolean"
 _NO_IDS = np.zeros(0, np.int32)
+#: The score of what is no piece but begins one.
+_NEVER = float("-inf")
 
 
 class PieceModel:
@@ -46,36 +48,30 @@ class PieceModel:
             raise ValueError("pieces with inner spaces are not supported")
         self.ids = {self.text[i]: i for i in plain}
         self.width = max(map(len, self.ids))
-        self.scores: dict[str, float | None] = {p[:n]: None for p in self.ids for n in range(1, len(p))}
+        self.scores: dict[str, float] = {p[:n]: _NEVER for p in self.ids for n in range(1, len(p))}
         weights = [1 / (1 - model.get_score(i)) for i in plain]
         total = sum(weights)
         self.scores.update((self.text[i], float(round(1000 * math.log(w / total)))) for i, w in zip(plain, weights, strict=True))
-        self.unknown = min(s for s in self.scores.values() if s is not None) - 10_000
+        self.unknown = min(s for s in self.scores.values() if s > _NEVER) - 10_000
         self.bytes_of = [t.replace(SPACE, " ").encode() for t in self.text]
         self.bytes_of[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
         self.words = _Words(self, max_words)
 
-    def _paths(self, text: str, start: int, stop: int) -> tuple[list[float | None], list[int]]:
+    def _paths(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """For pieces that begin from ``start`` on and before ``stop``: the best score up to each place, and the place before."""
-        best: list[float | None] = [None] * (len(text) + 1)
-        back, scores, best[start] = [0] * (len(text) + 1), self.scores, 0.0
+        size, width, score_of = len(text), self.width, self.scores.get
+        best, back = [_NEVER] * (size + 1), [0] * (size + 1)
+        best[start] = 0.0
         for i in range(start, stop):
             so_far = best[i]
-            if so_far is None:
-                continue
-            for j in range(i + 1, min(i + self.width, len(text)) + 1):
-                piece = text[i:j]
-                if piece not in scores:
-                    if j == i + 1 and (best[j] is None or so_far + self.unknown > best[j]):
-                        best[j], back[j] = so_far + self.unknown, i
-                    break
-                score = scores[piece]
+            for j in range(i + 1, min(i + width, size) + 1):
+                score = score_of(text[i:j])
                 if score is None:
-                    if j > i + 1:
-                        continue
-                    score = self.unknown
-                if best[j] is None or so_far + score > best[j]:
+                    break
+                if so_far + score > best[j]:
                     best[j], back[j] = so_far + score, i
+            if so_far + self.unknown > best[i + 1]:
+                best[i + 1], back[i + 1] = so_far + self.unknown, i
         return best, back
 
     def _trace(self, text: str, back: list[int], start: int, end: int) -> list[int]:
@@ -110,8 +106,7 @@ class PieceModel:
         for i in range(min(self.width, size + 1)):
             best = self._paths(text, i, size)[0]
             for j in range(min(self.width, len(text) - size + 1)):
-                if best[size + j] is not None:
-                    matrix[i, j] = best[size + j]
+                matrix[i, j] = best[size + j]
         return matrix
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -166,7 +161,7 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
 
 def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_id", text: str = "text",
                   chunk_chars: int = 32_768) -> DataFrame:
-    """One row per document chunk: id, chunk (from 0), ids.
+    """One row per document chunk: id, chunk (from 0), ids, restored (whether they decode to just that text).
 
     The ids of a document's chunks in turn are those of its whole text, behind the leading
     space that the model format puts before every text; null and empty texts have no ids.
@@ -184,7 +179,8 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
         own = piece_model(path)
         for batch in batches:
             ids = [own.encode(SPACE + t.replace(" ", SPACE)) if t else _NO_IDS for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids})
+            same = [own.decode(i.tolist()) == (t and " " + t) for i, t in zip(ids, batch["text"], strict=True)]
+            yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids, "restored": same})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ahead = piece_model(path).width - 1
@@ -202,8 +198,11 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = zip(batch["text"], batch["before"], batch["size"] + batch["after"], strict=True)
-            yield batch[["id", "chunk"]].assign(ids=[piece_model(path).encode(t[i:j]) for t, i, j in spans])
+            own = piece_model(path)
+            spans = [t[i:j] for t, i, j in zip(batch["text"], batch["before"], batch["size"] + batch["after"], strict=True)]
+            ids = [own.encode(t) for t in spans]
+            same = [own.decode(i.tolist()) == t.replace(SPACE, " ") for i, t in zip(ids, spans, strict=True)]
+            yield batch[["id", "chunk"]].assign(ids=ids, restored=same)
 
     short = rows.where(F.length("text") < chunk_chars).mapInPandas(whole, f"id {kind}, {ENCODED_SCHEMA}")
     long = rows.where(F.length("text") >= chunk_chars).select(F.monotonically_increasing_id().alias("row"), "id", "text")

@@ -126,7 +126,8 @@ def test_pieces_do_not_depend_on_chunks(docs, chunk):
     model = PieceModel(path)
     for r in decode_pieces(encode_pieces(docs, path, chunk_chars=chunk), path, into="back").collect():
         parts[r.doc_id].append((r.chunk, r.ids, r.back))
-    total = lambda ids: sum(model.scores.get(model.text[i]) or 0 for i in ids)
+        assert r.restored or SPACE in (TEXTS[r.doc_id] or "")
+    total = lambda ids: sum(model.scores.get(model.text[i], 0) for i in ids)
     for n, t in enumerate(TEXTS):
         ids = [i for _, own, _ in sorted(parts[n]) for i in own]
         whole = model.encode(SPACE + t.replace(" ", SPACE)).tolist() if t else []
