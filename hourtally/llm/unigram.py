@@ -39,7 +39,7 @@ class PieceModel:
     Spaces count as letters of the piece after them, as pieces hold them only in front.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         model = SentencePieceProcessor(model_file=path)
         self.text = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.first_byte = next(i for i in range(len(self.text)) if model.is_byte(i))
@@ -55,7 +55,7 @@ class PieceModel:
         self.unknown = min(s for s in self.scores.values() if s > _NEVER) - 10_000
         self.bytes_of = [t.replace(SPACE, " ").encode() for t in self.text]
         self.bytes_of[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
-        self.words = _Words(self, max_words)
+        self.words = _Words(self, max_words, not any("\n" in piece for piece in self.ids))
 
     def _paths(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """For pieces that begin from ``start`` on and before ``stop``: the best score up to each place, and the place before."""
@@ -88,7 +88,7 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, or of a chunk between two places where pieces end; spaces are SPACE here."""
-        if len(self.words) > self.words.most:
+        if len(self.words) + len(self.words.line_starts) > self.words.most:
             self.words.clear()
         if text.startswith(SPACE) and SPACE * 2 not in text:
             parts = map(self.words.__getitem__, text[1:].split(SPACE))
@@ -115,15 +115,33 @@ class PieceModel:
 
 
 class _Words(dict):
-    """Ids of each word behind one space, found when first asked for."""
+    """Ids of each word behind one space, found when first asked for.
 
-    def __init__(self, model: PieceModel, most: int):
-        self.model, self.most = model, most
+    If no piece holds a line break, pieces end there too, and what begins a line is kept
+    with the break before it.
+    """
+
+    def __init__(self, model: PieceModel, most: int, cut_lines: bool):
+        self.model, self.most, self.cut_lines = model, most, cut_lines
+        self.line_starts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if self.cut_lines and "\n" in word:
+            first, *lines = word.split("\n")
+            return self[first] + b"".join(map(self._line_start, lines))
         self[word] = found = self.model.best_ids(SPACE + word)
         return found
 
+    def _line_start(self, word: str) -> bytes:
+        found = self.line_starts.get(word)
+        if found is None:
+            self.line_starts[word] = found = self.model.best_ids("\n" + word)
+        return found
+
+    def clear(self) -> None:
+        super().clear()
+        self.line_starts.clear()
+
 
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
@@ -177,7 +195,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = piece_model(path)
-        for batch in batches:
+        for batch in _parts(batches, 1000):
             ids = [own.encode(SPACE + t.replace(" ", SPACE)) if t else _NO_IDS for t in batch["text"]]
             same = [own.decode(i.tolist()) == (t and " " + t) for i, t in zip(ids, batch["text"], strict=True)]
             yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids, "restored": same})
@@ -197,7 +215,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
             yield batch[["row", "chunk"]].assign(matrix=matrices)
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches, 50):
             own = piece_model(path)
             spans = [t[i:j] for t, i, j in zip(batch["text"], batch["before"], batch["size"] + batch["after"], strict=True)]
             ids = [own.encode(t) for t in spans]
@@ -213,6 +231,13 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     return short.unionByName(traced).withColumnRenamed("id", id_col)
 
 
+def _parts(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The batches in shorter pieces, so that few texts and ids are held at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def _chunk_matrix(model: PieceModel, text: str, size: int) -> np.ndarray:
     """The chunk's transfer matrix, up to a constant.
 

@@ -31,7 +31,7 @@ PROSE = [" ".join(RNG.choices(WORDS, k=RNG.randint(5, 400))) for _ in range(30)]
 SECRET = 'api_key = "' + "q7Zp" * 6 + '" and AKIA' + "Q7" * 8
 TEXTS = [
     *PROSE, PROSE[0], PROSE[0].upper(), PROSE[1] + " osda", None, "", " \n\t ", "a", "é😀 " * 50, SECRET, "😀 " + SECRET,
-    "token: short", "0123456789abcdef" * 2, "x" * 5000, PROSE[2] * 60, "<|endoftext|> J̌ Σ.", "two  spaces  here ",
+    "token: short", "0123456789abcdef" * 2, "x" * 5000, PROSE[2] * 60, "<|endoftext|> J̌ Σ.", "two  spaces  here ", "lines\nand \n\n more\n",
 ]
 
 
