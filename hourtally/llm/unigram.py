@@ -39,7 +39,7 @@ class PieceModel:
     Spaces count as letters of the piece after them, as pieces hold them only in front.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         model = SentencePieceProcessor(model_file=path)
         self.text = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.first_byte = next(i for i in range(len(self.text)) if model.is_byte(i))
