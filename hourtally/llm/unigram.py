@@ -39,7 +39,7 @@ class PieceModel:
     Spaces count as letters of the piece after them, as pieces hold them only in front.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         model = SentencePieceProcessor(model_file=path)
         self.text = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.first_byte = next(i for i in range(len(self.text)) if model.is_byte(i))
@@ -53,6 +53,7 @@ class PieceModel:
         total = sum(weights)
         self.scores.update((self.text[i], float(round(1000 * math.log(w / total)))) for i, w in zip(plain, weights, strict=True))
         self.unknown = min(s for s in self.scores.values() if s > _NEVER) - 10_000
+        self.letters = _Letters(self.scores, self.ids)
         self.bytes_of = [t.replace(SPACE, " ").encode() for t in self.text]
         self.bytes_of[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
         self.words = _Words(self, max_words, not any("\n" in piece for piece in self.ids))
@@ -86,10 +87,59 @@ class PieceModel:
     def best_ids(self, text: str) -> bytes:
         return np.array(self._trace(text, self._paths(text, 0, len(text))[1], 0, len(text)), "<u4").tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, or of a chunk between two places where pieces end; spaces are SPACE here."""
+    def best_ids_of_all(self, words: list[str]) -> list[bytes]:
+        """What ``best_ids`` gives for each word, worked out for all words of one length together."""
+        found: list[bytes] = [b""] * len(words)
+        by_length: dict[int, list[int]] = {}
+        for n, word in enumerate(words):
+            by_length.setdefault(len(word), []).append(n)
+        for size, at in by_length.items():
+            same = [words[n] for n in at]
+            every = map(self.best_ids, same) if len(same) < 2 * size else self._best_ids_of_equal_length(same, size)
+            for n, ids in zip(at, every, strict=True):
+                found[n] = ids
+        return found
+
+    def _best_ids_of_equal_length(self, words: list[str], size: int) -> list[bytes]:
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, size).T.astype(np.int64)
+        best = np.full((size + 1, len(words)), _NEVER)
+        back, piece = np.zeros(best.shape, np.int32), np.full(best.shape, -1, np.int32)
+        best[0] = 0.0
+        for i in range(size):
+            alive, node = np.arange(len(words)), np.zeros(len(words), np.int64)
+            for j in range(i + 1, min(i + self.width, size) + 1):
+                known, node = self.letters.follow(node, letters[j - 1, alive])
+                alive = alive[known]
+                if not len(alive):
+                    break
+                score = best[i, alive] + self.letters.scores[node]
+                better = score > best[j, alive]
+                at = alive[better]
+                best[j, at], back[j, at], piece[j, at] = score[better], i, self.letters.ids[node[better]]
+            at = np.flatnonzero(best[i] + self.unknown > best[i + 1])
+            best[i + 1, at], back[i + 1, at], piece[i + 1, at] = best[i, at] + self.unknown, i, -1
+        column, end = np.arange(len(words)), np.full(len(words), size)
+        ids, plain = np.full((len(words), size), -1, "<i4"), np.ones(len(words), bool)
+        for step in range(size - 1, -1, -1):
+            ids[:, step] = np.where(end > 0, piece[end, column], -1)
+            plain &= (end == 0) | (ids[:, step] >= 0)
+            end = np.where(end > 0, back[end, column], 0)
+        used = ids >= 0
+        stops, flat = 4 * np.cumsum(used.sum(axis=1)), ids[used].tobytes()
+        return [
+            flat[start:stop] if whole else self.best_ids(word)  # letters without a piece become several bytes
+            for word, whole, start, stop in zip(words, plain.tolist(), [0, *stops[:-1].tolist()], stops.tolist(), strict=True)
+        ]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """What ``encode`` gives for each text; words that are new are worked out together."""
         if len(self.words) + len(self.words.line_starts) > self.words.most:
             self.words.clear()
+        self.words.learn(set().union(*(t.split(SPACE) for t in texts)))
+        return [self.encode(t) if t else _NO_IDS for t in texts]
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text, or of a chunk between two places where pieces end; spaces are SPACE here."""
         if text.startswith(SPACE) and SPACE * 2 not in text:
             parts = map(self.words.__getitem__, text[1:].split(SPACE))
         else:
@@ -114,6 +164,24 @@ class PieceModel:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class _Letters:
+    """The tree of all beginnings of pieces, letter by letter, as sorted arrays."""
+
+    def __init__(self, scores: dict[str, float], ids: dict[str, int]):
+        node = {start: n for n, start in enumerate(["", *scores])}
+        steps = sorted((node[start[:-1]] << 21 | ord(start[-1]), node[start]) for start in scores)
+        self.steps, self.to = (np.array(column, np.int64) for column in zip(*steps, strict=True))
+        self.scores = np.array([_NEVER, *scores.values()])
+        self.ids = np.array([-1, *(ids.get(start, -1) for start in scores)], np.int32)
+
+    def follow(self, node: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes have such a letter next, and where it leads from those."""
+        step = node << 21 | letter
+        at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+        known = self.steps[at] == step
+        return known, self.to[at[known]]
+
+
 class _Words(dict):
     """Ids of each word behind one space, found when first asked for.
 
@@ -125,6 +193,16 @@ class _Words(dict):
         self.model, self.most, self.cut_lines = model, most, cut_lines
         self.line_starts: dict[str, bytes] = {}
 
+    def learn(self, words: set[str]) -> None:
+        """Finds the ids of all these words that are not known yet."""
+        new, starts = words - self.keys(), set()
+        if self.cut_lines:
+            broken = [w.split("\n") for w in new if "\n" in w]
+            new = ({w for w in new if "\n" not in w} | {first for first, *_ in broken}) - self.keys()
+            starts = {w for _, *lines in broken for w in lines} - self.line_starts.keys()
+        for known, before, found in ((self, SPACE, list(new)), (self.line_starts, "\n", list(starts))):
+            known.update(zip(found, self.model.best_ids_of_all([before + w for w in found]), strict=True))
+
     def __missing__(self, word: str) -> bytes:
         if self.cut_lines and "\n" in word:
             first, *lines = word.split("\n")
@@ -196,7 +274,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = piece_model(path)
         for batch in _parts(batches, 1000):
-            ids = [own.encode(SPACE + t.replace(" ", SPACE)) if t else _NO_IDS for t in batch["text"]]
+            ids = own.encode_all([t and SPACE + t.replace(" ", SPACE) for t in batch["text"]])
             same = [own.decode(i.tolist()) == (t and " " + t) for i, t in zip(ids, batch["text"], strict=True)]
             yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids, "restored": same})
 
@@ -218,7 +296,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
         for batch in _parts(batches, 50):
             own = piece_model(path)
             spans = [t[i:j] for t, i, j in zip(batch["text"], batch["before"], batch["size"] + batch["after"], strict=True)]
-            ids = [own.encode(t) for t in spans]
+            ids = own.encode_all(spans)
             same = [own.decode(i.tolist()) == t.replace(SPACE, " ") for i, t in zip(ids, spans, strict=True)]
             yield batch[["id", "chunk"]].assign(ids=ids, restored=same)
 
