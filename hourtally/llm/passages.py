@@ -18,8 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourtally.llm.components import saved
-
+#: Runs of words by shard.  Rows without keys hold what their batch has already settled.
 _DEALT = "shard int, keys binary, docs binary, places binary"
 _FOUND = "id long, places binary"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -35,17 +34,37 @@ def _rolling(words: list[bytes], size: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
-def _deal(runs: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray, shards: int, kind: str,
-          place_kind: str) -> pd.DataFrame:
-    """A batch's runs as one row per shard, which takes a few bytes for each run."""
-    keys, place = np.concatenate(runs), np.concatenate(places).astype(place_kind)
-    doc = np.repeat(docs, [len(r) for r in runs])
+def _short(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(32)).astype("<u4")
+
+
+def _equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal keys together; where each group starts in it, and its size."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]))
+    return order, starts, np.diff(np.append(starts, len(keys)))
+
+
+def _split(by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct values of ``by``, and for each column its bytes at each of them."""
+    order = np.argsort(by, kind="stable")
+    own, starts = np.unique(by[order], return_index=True)
+    return own, *([part.tobytes() for part in np.split(c[order], starts[1:])] if len(own) else [] for c in columns)
+
+
+def _deal(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, shards: int) -> pd.DataFrame:
+    """Open runs, to the shard of their key."""
     shard = (keys % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    own, starts = np.unique(shard[order], return_index=True)
-    short = (keys >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
-    parts = ([p.tobytes() for p in np.split(column[order], starts[1:])] if len(own) else [] for column in (short, doc, place))
-    return pd.DataFrame(dict(zip(("shard", "keys", "docs", "places"), (own, *parts), strict=True)))
+    short = _short(keys) if places.dtype == np.uint8 else keys
+    return pd.DataFrame(dict(zip(("shard", "keys", "docs", "places"), _split(shard, short, docs, places), strict=True)))
+
+
+def _deal_settled(docs: np.ndarray, places: np.ndarray, shards: int) -> pd.DataFrame:
+    """Settled runs, to a shard that their document picks, so that frequent passages spread out."""
+    shard = ((docs.astype(np.uint64) * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
+    own, docs, places = _split(shard, docs, places)
+    return pd.DataFrame({"shard": own, "keys": b"", "docs": docs, "places": places})
 
 
 def _meet(kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -55,16 +74,15 @@ def _meet(kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> Call
     """
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, docs, places = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("keys", kind), ("docs", "<i8"), ("places", place_kind)))
-        order = np.argsort(keys, kind="stable")
-        keys, docs, places = keys[order], docs[order], places[order]
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        hit = chosen(docs, places, starts, np.diff(np.append(starts, len(keys))))
-        docs, places = docs[hit], (keys if place_kind == "<u1" else places)[hit]
-        order = np.argsort(docs, kind="stable")
-        own, starts = np.unique(docs[order], return_index=True)
-        parts = [p.tobytes() for p in np.split(places[order], starts[1:])] if len(own) else []
-        return pd.DataFrame({"id": own, "places": parts})
+        is_open = rows["keys"].map(len) > 0
+        table, settled = rows[is_open], rows[~is_open]
+        keys, docs, places = (np.frombuffer(b"".join(table[c]), t) for c, t in (("keys", kind), ("docs", "<i8"), ("places", place_kind)))
+        order, starts, sizes = _equal_runs(keys)
+        hit = order[chosen(docs[order], places[order], starts, sizes)] if len(keys) else order
+        hit.sort()
+        docs = np.append(docs[hit], np.frombuffer(b"".join(settled["docs"]), "<i8"))
+        places = np.append((keys if place_kind == "<u1" else places)[hit], np.frombuffer(b"".join(settled["places"]), "<u4"))
+        return pd.DataFrame(dict(zip(("id", "places"), _split(docs, places), strict=True)))
 
     return meet
 
@@ -85,32 +103,51 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     A word goes if some window of ``window`` words around it also starts in a document with a
     smaller id; windows are judged on the texts as they came.  Null texts have no words.
-    Rows without an id lose nothing and take nothing from others.  ``shards`` (default: four
-    for each of the session's shuffle partitions) should grow with the corpus.
+    Rows without an id lose nothing and take nothing from others.  ``shards`` (default: one
+    for each of the session's shuffle partitions) should grow with the corpus.  Each batch of
+    documents settles its own repeats first and sends one of them on, so that a passage that
+    very many documents hold brings few rows to its shard.
     """
     block = (window + 1) // 2
-    shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [_rolling(t.split(), block) for t in batch["text"]]
-            marks = [(np.arange(len(r)) % block == 0).astype(np.uint8) for r in runs]
-            yield _deal(runs, marks, batch["id"].to_numpy(np.int64), shards, "<u4", "<u1")
+            marks = np.concatenate([(np.arange(len(r)) % block == 0).astype(np.uint8) for r in runs])
+            keys, docs = np.concatenate(runs), np.repeat(batch["id"].to_numpy(np.int64), [len(r) for r in runs])
+            order, starts, sizes = _equal_runs(keys)
+            if not len(keys):
+                continue
+            several = np.minimum.reduceat(docs[order], starts) < np.maximum.reduceat(docs[order], starts)
+            marks[order[starts]] = np.maximum.reduceat(marks[order], starts)
+            first, settled = np.sort(order[starts]), np.sort(order[np.repeat(several, sizes)])
+            yield _deal(keys[first], docs[first], marks[first], shards)
+            yield _deal_settled(docs[settled], _short(keys[settled]), shards)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs, places = [], []
+            batch = batch[batch["places"].notna()]
+            runs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for body, hits in zip(batch["text"], batch["places"], strict=True):
                 words = body.split()
-                own, probes = _rolling(words, window), (_rolling(words, block) >> np.uint64(32)).astype("<u4")
+                own = _rolling(words, window)
                 edges = np.zeros(len(own) + window, np.int64)  # each hit opens the windows that hold it
-                at = np.flatnonzero(np.isin(probes, np.frombuffer(b"".join(hits), "<u4")))
+                at = np.flatnonzero(np.isin(_short(_rolling(words, block)), np.frombuffer(b"".join(hits), "<u4")))
                 np.add.at(edges, np.minimum(np.maximum(at - (window - block), 0), len(own)), 1)
                 np.add.at(edges, np.minimum(at + 1, len(own)), -1)
                 places.append(np.flatnonzero(np.cumsum(edges)[: len(own)] > 0))
                 runs.append(own[places[-1]])
-            yield _deal(runs, places, batch["id"].to_numpy(np.int64), shards, "<u8", "<u4")
+            docs = np.repeat(batch["id"].to_numpy(np.int64), [len(r) for r in runs[1:]])
+            keys, place = np.concatenate(runs), np.concatenate(places).astype("<u4")
+            order, starts, sizes = _equal_runs(keys)
+            if not len(keys):
+                continue
+            later = np.zeros(len(keys), bool)
+            later[order] = _seen_before(docs[order], place, starts, sizes)
+            yield _deal(keys[~later], docs[~later], place[~later], shards)
+            yield _deal_settled(docs[later], place[later], shards)
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,11 +164,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             yield pd.DataFrame(out, columns=["id", "n_words", "n_removed", "kept_sha256"]).astype({"id": "Int64"})
 
     def by_document(dealt: DataFrame, kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> DataFrame:
+        """The texts with what was found for each, or null; both calls read one shuffle of the texts."""
         found = dealt.groupBy("shard").applyInPandas(_meet(kind, place_kind, chosen), _FOUND)
-        return saved(found.groupBy("id").agg(F.collect_list("places").alias("places")))
-
-    named = rows.where("id is not null")
-    hits = by_document(named.mapInPandas(probes, _DEALT), "<u4", "<u1", _anchored)
-    repeats = by_document(named.join(hits.hint("shuffle_hash"), "id").mapInPandas(windows, _DEALT), "<u8", "<u4", _seen_before)
-    kept = rows.join(repeats.hint("shuffle_hash"), "id", "left").mapInPandas(strip, "id long, n_words long, n_removed long, kept_sha256 string")
+        found = found.groupBy("id").agg(F.collect_list("places").alias("places"))
+        return rows.join(found.hint("shuffle_hash"), "id", "left")
+
+    anchored = by_document(rows.where("id is not null").mapInPandas(probes, _DEALT), "<u4", "<u1", _anchored)
+    # A task that runs again must form the same batches, since other tasks may have read its first output.
+    anchored = anchored.sortWithinPartitions("id", "text")
+    repeated = by_document(anchored.mapInPandas(windows, _DEALT), "<u8", "<u4", _seen_before)
+    kept = repeated.mapInPandas(strip, "id long, n_words long, n_removed long, kept_sha256 string")
     return kept.withColumnRenamed("id", id_col)
