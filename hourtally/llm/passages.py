@@ -18,9 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourtally.llm.batches import in_parts
+
 #: Runs of words by shard.  Rows without keys hold what their batch has already settled.
 _DEALT = "shard int, keys binary, docs binary, places binary"
 _FOUND = "id long, places binary"
+#: Documents whose runs a task holds at once.
+BATCH_ROWS = 2500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_ROWS):
             runs = [_rolling(t.split(), block) for t in batch["text"]]
             marks = np.concatenate([(np.arange(len(r)) % block == 0).astype(np.uint8) for r in runs])
             keys, docs = np.concatenate(runs), np.repeat(batch["id"].to_numpy(np.int64), [len(r) for r in runs])
@@ -127,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             yield _deal_settled(docs[settled], _short(keys[settled]), shards)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_ROWS):
             batch = batch[batch["places"].notna()]
             runs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for body, hits in zip(batch["text"], batch["places"], strict=True):
@@ -150,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             yield _deal_settled(docs[later], place[later], shards)
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_ROWS):
             out = []
             for doc, body, found in batch[["id", "text", "places"]].itertuples(index=False):
                 words = body.split()

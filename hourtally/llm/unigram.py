@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from hourtally.llm.batches import in_parts
 from hourtally.llm.components import saved
 
 SPACE = "▁"
@@ -273,7 +274,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = piece_model(path)
-        for batch in _parts(batches, 1000):
+        for batch in in_parts(batches, 1000):
             ids = own.encode_all([t and SPACE + t.replace(" ", SPACE) for t in batch["text"]])
             same = [own.decode(i.tolist()) == (t and " " + t) for i, t in zip(ids, batch["text"], strict=True)]
             yield pd.DataFrame({"id": batch["id"], "chunk": np.int32(0), "ids": ids, "restored": same})
@@ -293,7 +294,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
             yield batch[["row", "chunk"]].assign(matrix=matrices)
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _parts(batches, 50):
+        for batch in in_parts(batches, 50):
             own = piece_model(path)
             spans = [t[i:j] for t, i, j in zip(batch["text"], batch["before"], batch["size"] + batch["after"], strict=True)]
             ids = own.encode_all(spans)
@@ -309,13 +310,6 @@ def encode_pieces(docs: DataFrame, model: str | None = None, id_col: str = "doc_
     return short.unionByName(traced).withColumnRenamed("id", id_col)
 
 
-def _parts(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    """The batches in shorter pieces, so that few texts and ids are held at once."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.iloc[at : at + rows]
-
-
 def _chunk_matrix(model: PieceModel, text: str, size: int) -> np.ndarray:
     """The chunk's transfer matrix, up to a constant.
 
