@@ -22,7 +22,8 @@ from hourtally.llm.batches import in_parts
 
 #: Runs of words by shard.  Rows without keys hold what their batch has already settled.
 _DEALT = "shard int, keys binary, docs binary, places binary"
-_FOUND = "id long, places binary"
+#: Finds on their way to their documents, packed by shards that the documents pick.
+_FOUND = "shard int, docs binary, places binary"
 #: Documents whose runs a task holds at once.
 BATCH_ROWS = 2500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,15 +65,20 @@ def _deal(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, shards: int) -
     return pd.DataFrame(dict(zip(("shard", "keys", "docs", "places"), _split(shard, short, docs, places), strict=True)))
 
 
-def _deal_settled(docs: np.ndarray, places: np.ndarray, shards: int) -> pd.DataFrame:
-    """Settled runs, to a shard that their document picks, so that frequent passages spread out."""
+def _by_document_shard(docs: np.ndarray, places: np.ndarray, shards: int) -> pd.DataFrame:
+    """Finds, to a shard that their document picks; frequent passages spread out over all of them."""
     shard = ((docs.astype(np.uint64) * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
-    own, docs, places = _split(shard, docs, places)
-    return pd.DataFrame({"shard": own, "keys": b"", "docs": docs, "places": places})
+    return pd.DataFrame(dict(zip(("shard", "docs", "places"), _split(shard, docs, places), strict=True)))
 
 
-def _meet(kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Brings equal runs of a shard together and gives those that ``chosen`` picks, by document.
+def _gather(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document with all that was found for it."""
+    docs, places = np.frombuffer(b"".join(rows["docs"]), "<i8"), np.frombuffer(b"".join(rows["places"]), "<u4")
+    return pd.DataFrame(dict(zip(("id", "places"), _split(docs, places), strict=True)))
+
+
+def _meet(kind: str, place_kind: str, shards: int, chosen: Callable[..., np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Brings equal runs of a shard together and gives those that ``chosen`` picks.
 
     Of blocks and probes it gives the keys, of windows the places.
     """
@@ -86,7 +92,7 @@ def _meet(kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> Call
         hit.sort()
         docs = np.append(docs[hit], np.frombuffer(b"".join(settled["docs"]), "<i8"))
         places = np.append((keys if place_kind == "<u1" else places)[hit], np.frombuffer(b"".join(settled["places"]), "<u4"))
-        return pd.DataFrame(dict(zip(("id", "places"), _split(docs, places), strict=True)))
+        return _by_document_shard(docs, places, shards)
 
     return meet
 
@@ -128,7 +134,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             marks[order[starts]] = np.maximum.reduceat(marks[order], starts)
             first, settled = np.sort(order[starts]), np.sort(order[np.repeat(several, sizes)])
             yield _deal(keys[first], docs[first], marks[first], shards)
-            yield _deal_settled(docs[settled], _short(keys[settled]), shards)
+            yield _by_document_shard(docs[settled], _short(keys[settled]), shards).assign(keys=b"")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches, BATCH_ROWS):
@@ -138,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                 words = body.split()
                 own = _rolling(words, window)
                 edges = np.zeros(len(own) + window, np.int64)  # each hit opens the windows that hold it
-                at = np.flatnonzero(np.isin(_short(_rolling(words, block)), np.frombuffer(b"".join(hits), "<u4")))
+                at = np.flatnonzero(np.isin(_short(_rolling(words, block)), np.frombuffer(hits, "<u4")))
                 np.add.at(edges, np.minimum(np.maximum(at - (window - block), 0), len(own)), 1)
                 np.add.at(edges, np.minimum(at + 1, len(own)), -1)
                 places.append(np.flatnonzero(np.cumsum(edges)[: len(own)] > 0))
@@ -151,7 +157,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             later = np.zeros(len(keys), bool)
             later[order] = _seen_before(docs[order], place, starts, sizes)
             yield _deal(keys[~later], docs[~later], place[~later], shards)
-            yield _deal_settled(docs[later], place[later], shards)
+            yield _by_document_shard(docs[later], place[later], shards).assign(keys=b"")
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches, BATCH_ROWS):
@@ -159,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             for doc, body, found in batch[["id", "text", "places"]].itertuples(index=False):
                 words = body.split()
                 edges = np.zeros(len(words) + 1, np.int64)
-                at = np.frombuffer(b"".join(found), "<u4") if found is not None else np.zeros(0, np.int64)
+                at = np.frombuffer(found, "<u4") if found is not None else np.zeros(0, np.int64)
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + window, -1)
                 keep = np.cumsum(edges)[:-1] == 0
@@ -169,8 +175,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     def by_document(dealt: DataFrame, kind: str, place_kind: str, chosen: Callable[..., np.ndarray]) -> DataFrame:
         """The texts with what was found for each, or null; both calls read one shuffle of the texts."""
-        found = dealt.groupBy("shard").applyInPandas(_meet(kind, place_kind, chosen), _FOUND)
-        found = found.groupBy("id").agg(F.collect_list("places").alias("places"))
+        found = dealt.groupBy("shard").applyInPandas(_meet(kind, place_kind, shards, chosen), _FOUND)
+        found = found.groupBy("shard").applyInPandas(_gather, "id long, places binary")
         return rows.join(found.hint("shuffle_hash"), "id", "left")
 
     anchored = by_document(rows.where("id is not null").mapInPandas(probes, _DEALT), "<u4", "<u1", _anchored)
