@@ -16,6 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,8 +27,8 @@ from hourtally.llm.components import saved
 
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_FURTHER_SPACE = re.compile(f"(?<={SPACE}){SPACE}")
 ENCODED_SCHEMA = "chunk int, ids array<int>, restored boolean"
-_NO_IDS = np.zeros(0, np.int32)
 #: The score of what is no piece but begins one.
 _NEVER = float("-inf")
 
@@ -57,7 +59,9 @@ class PieceModel:
         self.letters = _Letters(self.scores, self.ids)
         self.bytes_of = [t.replace(SPACE, " ").encode() for t in self.text]
         self.bytes_of[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
-        self.words = _Words(self, max_words, not any("\n" in piece for piece in self.ids))
+        self.cut_lines = not any("\n" in piece for piece in self.ids)
+        self.words: dict[str, bytes] = {}
+        self.max_words = max_words
 
     def _paths(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """For pieces that begin from ``start`` on and before ``stop``: the best score up to each place, and the place before."""
@@ -133,19 +137,40 @@ class PieceModel:
         ]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """What ``encode`` gives for each text; words that are new are worked out together."""
-        if len(self.words) + len(self.words.line_starts) > self.words.most:
+        """What ``encode`` gives for each text; each distinct word is looked up once, and new ones are worked out together."""
+        if len(self.words) > self.max_words:
             self.words.clear()
-        self.words.learn(set().union(*(t.split(SPACE) for t in texts)))
-        return [self.encode(t) if t else _NO_IDS for t in texts]
+        heads, spaces, rests = zip(*(self._apart(t).partition(SPACE) for t in texts), strict=True)
+        split = pc.split_pattern(pa.array([r if s else None for s, r in zip(spaces, rests, strict=True)], pa.large_string()), SPACE)
+        coded = split.flatten().dictionary_encode()
+        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        new = [w for w in distinct if w not in self.words]
+        self.words.update(zip(new, self.best_ids_of_all([self._spelled(w) for w in new]), strict=True))
+        found = [self.words[w] for w in distinct]
+        size = np.array([len(ids) // 4 for ids in found], np.int64)
+        first, count = (np.cumsum(size) - size)[code], size[code]
+        end = np.cumsum(count)
+        ids = np.frombuffer(b"".join(found), "<i4")[np.repeat(first - end + count, count) + np.arange(count.sum())]
+        words = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy())
+        rest_ids = np.split(ids, np.concatenate([[0], end])[words[:-1]])
+        return [np.concatenate([np.frombuffer(self.best_ids(h), "<i4"), r]) if h else r for h, r in zip(heads, rest_ids, strict=True)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, or of a chunk between two places where pieces end; spaces are SPACE here."""
-        if text.startswith(SPACE) and SPACE * 2 not in text:
-            parts = map(self.words.__getitem__, text[1:].split(SPACE))
-        else:
-            parts = (self.words[w[1:]] if w[0] == SPACE and w[1:2] != SPACE else self.best_ids(w) for w in _SEGMENT.findall(text))
-        return np.frombuffer(b"".join(parts), "<i4")
+        return self.encode_all([text])[0]
+
+    def _apart(self, text: str) -> str:
+        """The text with one SPACE before each word; further spaces of a run are plain and belong to the word behind them.
+
+        If no piece holds a line break, pieces end there too, and a word begins with the break.
+        """
+        if SPACE * 2 in text:
+            text = _FURTHER_SPACE.sub(" ", text)
+        return text.replace("\n", SPACE + "\n") if self.cut_lines else text
+
+    def _spelled(self, word: str) -> str:
+        """A word that ``_apart`` set apart, as it stands in the text."""
+        return word if self.cut_lines and word.startswith("\n") else SPACE + word.replace(" ", SPACE)
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores for a chunk of ``size`` characters, with a few of the next chunk behind them.
@@ -183,45 +208,6 @@ class _Letters:
         return known, self.to[at[known]]
 
 
-class _Words(dict):
-    """Ids of each word behind one space, found when first asked for.
-
-    If no piece holds a line break, pieces end there too, and what begins a line is kept
-    with the break before it.
-    """
-
-    def __init__(self, model: PieceModel, most: int, cut_lines: bool):
-        self.model, self.most, self.cut_lines = model, most, cut_lines
-        self.line_starts: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Finds the ids of all these words that are not known yet."""
-        new, starts = words - self.keys(), set()
-        if self.cut_lines:
-            broken = [w.split("\n") for w in new if "\n" in w]
-            new = ({w for w in new if "\n" not in w} | {first for first, *_ in broken}) - self.keys()
-            starts = {w for _, *lines in broken for w in lines} - self.line_starts.keys()
-        for known, before, found in ((self, SPACE, list(new)), (self.line_starts, "\n", list(starts))):
-            known.update(zip(found, self.model.best_ids_of_all([before + w for w in found]), strict=True))
-
-    def __missing__(self, word: str) -> bytes:
-        if self.cut_lines and "\n" in word:
-            first, *lines = word.split("\n")
-            return self[first] + b"".join(map(self._line_start, lines))
-        self[word] = found = self.model.best_ids(SPACE + word)
-        return found
-
-    def _line_start(self, word: str) -> bytes:
-        found = self.line_starts.get(word)
-        if found is None:
-            self.line_starts[word] = found = self.model.best_ids("\n" + word)
-        return found
-
-    def clear(self) -> None:
-        super().clear()
-        self.line_starts.clear()
-
-
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
