@@ -5,10 +5,10 @@ the checkpoint; a path seen once is never read again, even if rewritten).  Each
 micro-batch is a static DataFrame in ``foreachBatch``, where a file's lines are
 numbered, validated, and accepted or rejected whole.
 
-Replaying a micro-batch after a failure must not duplicate rows, so every sink
-write first removes from the batch what an earlier attempt already committed:
-lake rows carry their source file, and only the partitions the batch touches
-are checked.
+Replaying a micro-batch after a failure must neither duplicate nor lose rows.
+Each batch has its own folder in every lake partition, named after the files
+it reads, and a replay replaces that folder whatever an earlier attempt left.
+Files that another batch already brought, as after a lost checkpoint, are left out.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from hourtally.sources.lines import parse_lines
 from hourtally.sources.tables import path_exists
 
 SOURCE_FILE = "_source_file"
+BATCH = "file_batch"
 STREAM_LAKE_SCHEMA = T.StructType(
     [f for f in LAKE_SCHEMA.fields if f.name not in LAKE_PARTITIONS]
     + [T.StructField(SOURCE_FILE, T.StringType())]
     + [f for f in LAKE_SCHEMA.fields if f.name in LAKE_PARTITIONS]
+    + [T.StructField(BATCH, T.StringType())]
 )
 QUARANTINE_SCHEMA = "object_key string, line_no int, event_origin string, reason string, body string"
 REJECTED_SCHEMA = "object_key string, event_origin string, lines bigint, invalid_lines bigint, first_reason string"
@@ -54,7 +56,9 @@ def event_file_stream(spark: SparkSession, landing_root: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_root.rstrip("/") + "/*/*/*/*").select(
-        F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path")
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
     )
 
 
@@ -108,10 +112,12 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
         accepted = parsed.join(rejected.select("object_key"), "object_key", "left_anti").where(
             F.col("occurred_at").isNotNull()
         )
+        files = per_file.agg(F.lower(F.hex(F.bit_xor(F.xxhash64("object_key"))))).first()[0]
         rows = (
             accepted.withColumn("occurred_at_date_utc", utc_day("occurred_at"))
             .withColumn("occurred_at_hour_utc", utc_hour("occurred_at"))
             .withColumn(SOURCE_FILE, F.col("object_key"))
+            .withColumn(BATCH, F.lit(files))
             .select(*[f.name for f in STREAM_LAKE_SCHEMA.fields])
         ).cache()
         touched = [r.asDict() for r in rows.select(*LAKE_PARTITIONS).distinct().collect()]
@@ -120,14 +126,16 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
             if path_exists(spark, targets.lake_root):
                 done = (
                     spark.read.schema(STREAM_LAKE_SCHEMA).parquet(targets.lake_root)
-                    .where(F.col("occurred_at_date_utc").isin(days))
+                    .where(F.col("occurred_at_date_utc").isin(days) & (F.col(BATCH) != files))
                     .select(SOURCE_FILE, *LAKE_PARTITIONS).distinct()
                 )
                 fresh = rows.join(done, [SOURCE_FILE, *LAKE_PARTITIONS], "left_anti")
             else:
                 fresh = rows
-            fresh.hint("rebalance", *LAKE_PARTITIONS).write.mode("append").partitionBy(*LAKE_PARTITIONS).parquet(
-                targets.lake_root
+            (
+                fresh.hint("rebalance", *LAKE_PARTITIONS).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy(*LAKE_PARTITIONS, BATCH)
+                .parquet(targets.lake_root)
             )
             if targets.rollup_stage_root:
                 slices = spark.createDataFrame(
@@ -143,7 +151,7 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
 
 
 def read_stream_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The streamed lake's nine columns (its source-file column is for replay checks only)."""
+    """The streamed lake's nine columns (its source-file and batch columns are for replays only)."""
     if not path_exists(spark, lake_root):
         return spark.createDataFrame([], LAKE_SCHEMA)
     return spark.read.schema(STREAM_LAKE_SCHEMA).parquet(lake_root).select(*LAKE_COLUMNS)
@@ -172,7 +180,9 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
     A stateful streaming aggregation: the watermark on event time bounds the
     state, and events later than the watermark are dropped.  Lines are checked
     one by one here (a stream of lines cannot see a whole file); invalid lines
-    and lines without a time are not counted.
+    and lines without a time are not counted.  Neither are events stamped later
+    than their file was written: one wrong clock would move the watermark ahead
+    and drop everyone's on-time events.
     """
     raw = event_file_stream(spark, landing_root)
     root = landing_root.rstrip("/").split(":", 1)[-1]
@@ -181,9 +191,10 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
         F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "").alias("object_key"),
         F.lit(0).alias("line_no"),
         "body",
+        "written_at",
     )
     parsed = parse_lines(event_file_lines(lines, origins.select("origin", "listing_prefix")))
-    events = parsed.where(F.col("reason").isNull() & F.col("occurred_at").isNotNull())
+    events = parsed.where(F.col("reason").isNull() & (F.col("occurred_at") <= F.col("written_at")))
     return (
         events.withWatermark("occurred_at", watermark)
         .groupBy(F.window("occurred_at", "1 hour"), "event_origin", "event_type")

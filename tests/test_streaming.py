@@ -3,7 +3,13 @@ import os
 from pyspark.sql import functions as F
 
 from hourtally.sources.listing import origins_frame
-from hourtally.streaming.events import StreamTargets, read_stream_lake, run_event_stream
+from hourtally.streaming.events import (
+    StreamTargets,
+    hourly_counts_stream,
+    process_event_batch,
+    read_stream_lake,
+    run_event_stream,
+)
 
 from tests.golden import FILE_A, FILE_B, FOLDER, write_lines
 
@@ -59,8 +65,6 @@ def test_rewritten_file_is_not_read_again(spark, workdir):
 
 
 def test_windowed_counts_close_with_watermark_and_drop_late_events(spark, workdir):
-    from hourtally.streaming.events import hourly_counts_stream
-
     landing = os.path.join(workdir, "landing")
     out, checkpoint = os.path.join(workdir, "counts"), os.path.join(workdir, "checkpoint")
     origins = origins_frame(spark)
@@ -88,3 +92,37 @@ def test_windowed_counts_close_with_watermark_and_drop_late_events(spark, workdi
     assert got[("2024-01-01 11:00:00", "view")] == 1
     assert got[("2023-12-31 22:00:00", "view")] == 1
     assert ("2024-01-03 12:00:00", "click") not in got
+
+
+def test_replayed_batch_replaces_what_a_crash_left(spark, workdir):
+    landing, lake = os.path.join(workdir, "landing"), os.path.join(workdir, "lake")
+    paths = [write_lines(landing, f"{FOLDER}/{name}.json.gz", lines) for name, lines in (("a", FILE_A), ("b", FILE_B))]
+    batch = spark.read.text(paths).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path"))
+    targets, origins = StreamTargets(lake_root=lake), origins_frame(spark)
+
+    def replay():
+        process_event_batch(batch, origins, landing, targets)
+        return sorted(map(str, read_stream_lake(spark, lake).collect()))
+
+    whole = replay()
+    assert len(whole) == 8
+    # As after a crash in the middle of a commit: one folder holds a single row of its file.
+    hour = next(path for path, _, files in os.walk(lake) if "10%3A00" in path and any(f.endswith(".parquet") for f in files))
+    one = spark.read.parquet(hour).limit(1)
+    spark.createDataFrame(one.collect(), one.schema).write.mode("overwrite").parquet(hour)
+    assert read_stream_lake(spark, lake).count() < 8
+    assert replay() == whole
+
+
+def test_future_dated_events_do_not_close_windows(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "counts")
+    event = '{{"a_unique_identifier":1,"event_type":"click","occurred_at":"{0}"}}'
+    # Made-up events; the first file's clock is two days ahead of its delivery.
+    for n, times in enumerate((["2024-01-03T12:00:00Z"], ["2024-01-01T10:30:00Z"], ["2024-01-01T20:00:00Z"], ["2024-01-01T20:01:00Z"])):
+        path = write_lines(landing, f"{FOLDER}/{n}.json.gz", [event.format(t) for t in times])
+        at = 1_704_141_000 + n  # 2024-01-01 20:30 UTC
+        os.utime(path, (at, at))
+        stream = hourly_counts_stream(spark, landing, origins_frame(spark), watermark="2 hours")
+        (stream.writeStream.format("parquet").outputMode("append").option("path", out)
+         .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    assert [(r.occurred_at_hour_utc, r.events) for r in spark.read.parquet(out).collect()] == [("2024-01-01 10:00:00", 1)]
