@@ -40,6 +40,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    from pyspark.sql import functions as F
+
     from hourtally.session import build_session
     from hourtally.sources.lines import read_event_lines
     from hourtally.sources.listing import list_objects, origins_frame
@@ -57,8 +59,11 @@ def main(argv: list[str] | None = None) -> int:
         from hourtally.plans.hourly import resolve_partition_key, run_hourly_job
 
         day_folder = f"/{args.origin}/{resolve_partition_key(args.key)[0]}"
+        prefix = f"{args.listing_root.rstrip('/')}{day_folder}/".lstrip("/")
+        listing = list_objects(spark, f"{args.events.rstrip('/')}/{prefix}")
+        listing = listing.withColumn("object_key", F.concat(F.lit(prefix), "object_key"))
         run_hourly_job(spark, args.key, args.origin, lines(day_folder), origins, lake, stage, ledger, args.table,
-                       table_location=table_location).show(truncate=False)
+                       table_location=table_location, listing=listing).show(truncate=False)
     elif args.command == "backfill":
         from hourtally.plans.hourly import backfill_slices
 

@@ -276,7 +276,7 @@ def run_hourly_job(spark: SparkSession, folder: str, partition_key: str = "2024-
                    origin: str = "prod-app") -> DataFrame:
     lake, stage, ledger_root, table, location = _job_roots(spark, "hourly")
     _run_hourly_job(spark, partition_key, origin, _lines(spark, folder), _origins(spark, folder), lake, stage,
-                    ledger_root, table, table_location=location)
+                    ledger_root, table, table_location=location, listing=_listing(spark, folder))
     from hourtally.plans.hourly import resolve_partition_key
 
     _, hour = resolve_partition_key(partition_key)

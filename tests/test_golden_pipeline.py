@@ -97,3 +97,14 @@ def test_missing_or_empty_folder_writes_nothing_and_reports_zero(spark, workdir)
                             "2024-01-01", "2024-01-01")
     assert {(r.status, r.total_target_files, r.rows_written) for r in metrics.collect()} == {("empty", 0, 0)}
     assert read_event_lake(spark, lake).count() == 0
+
+
+def test_hourly_job_reports_its_input_files(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    write_golden(landing)
+    roots = [os.path.join(workdir, n) for n in ("lake", "stage", "ledger")]
+    spark.sql("DROP TABLE IF EXISTS counted_files")
+    for key, files, rows in (("2024-01-01-11:00", 2, 4), ("2024-01-05-11:00", 0, 0)):
+        (run,) = run_hourly_job(spark, key, "prod-app", _lines(spark, landing), origins_frame(spark), *roots, table="counted_files",
+                                table_location=os.path.join(workdir, "table"), listing=list_objects(spark, landing)).collect()
+        assert (run.total_target_files, run.rollup_rows) == (files, rows)
