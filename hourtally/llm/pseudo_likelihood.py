@@ -3,14 +3,17 @@
 A small network in numpy looks at the words before and after a place and gives a
 probability to the word there.  Each task trains a copy on what it reads, with a part of
 the places masked at random; the copies are averaged in a few rounds over the whole corpus.
-A document's score is the sum of its words' conditional log-probabilities.
+A document's score is the sum of its words' conditional log-probabilities.  The network
+tells the most frequent words apart; a rarer word has the network's probability of any rare
+word, times its own share of all rare words in the corpus.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -93,36 +96,41 @@ def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rat
     weights -= rate * gradient / np.sqrt(squares + 1e-10)
 
 
-def _stream(texts: pd.Series, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stream(texts: pd.Series, numbers: Callable[[list[bytes]], Iterable[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' word numbers with edges between them, the places of the words, and each text's count."""
     edge, parts, counts = np.full(2, EDGE, np.int32), [np.full(2, EDGE, np.int32)], []
     for text in texts:
         words = text.lower().split()
         counts.append(len(words))
-        parts += [np.fromiter(map(vocabulary.get, words, repeat(RARE)), np.int32, len(words)), edge]
+        parts += [np.fromiter(numbers(words), np.int32, len(words)), edge]
     words = np.concatenate(parts)
     return words, np.flatnonzero(words != EDGE), np.array(counts)
 
 
-def frequent_words(docs: DataFrame, text: str) -> dict[bytes, int]:
-    """Numbers for the corpus's most frequent words, counted over all documents."""
+def count_words(docs: DataFrame, text: str) -> DataFrame:
+    """How often each word (column ``word``, binary) occurs in all documents (column ``n``)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own: Counter[bytes] = Counter()
             for body in batch["text"]:
                 own.update(body.lower().split())
             yield pd.DataFrame({"word": list(own), "n": list(own.values())})
 
-    counts = saved(docs.select(text).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    return saved(docs.select(text).mapInPandas(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def frequent_words(counts: DataFrame) -> tuple[dict[bytes, int], int]:
+    """Numbers for the most frequent words, and how many words of the corpus are others."""
     # Frequencies by power of two give a floor, so that only a small multiple of the vocabulary is ever sorted.
     power, floor, found = F.floor(F.log2("n")), 0, 0
-    for row in sorted(counts.groupBy(power.alias("power")).agg(F.count("*").alias("words")).collect(), reverse=True):
+    powers = counts.groupBy(power.alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    for row in sorted(powers, reverse=True):
         floor, found = row["power"], found + row["words"]
         if found >= RARE:
             break
-    top = counts.where(power >= floor).orderBy(F.desc("n"), "word").limit(RARE).select("word").collect()
-    return {bytes(row["word"]): i for i, row in enumerate(top)}
+    top = counts.where(power >= floor).orderBy(F.desc("n"), "word").limit(RARE).collect()
+    return {bytes(row["word"]): i for i, row in enumerate(top)}, sum(row["n"] for row in powers) - sum(row["n"] for row in top)
 
 
 def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked: float = 0.1, rate: float = 0.1) -> dict[str, np.ndarray]:
@@ -135,7 +143,7 @@ def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked
             rng, own = np.random.default_rng((number, task)), {k: v.copy() for k, v in start.items()}
             seen, learnt = {k: np.zeros_like(v) for k, v in own.items()}, 0
             for batch in batches:
-                words, places, _ = _stream(batch["text"], vocabulary)
+                words, places, _ = _stream(batch["text"], lambda own: map(vocabulary.get, own, repeat(RARE)))
                 chosen = places[rng.random(len(places)) < masked]
                 rng.shuffle(chosen)
                 for at in range(0, len(chosen), 1024):
@@ -172,24 +180,41 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """One row per document: id, n_words, log_probability (sum over all words) and its mean per word.
 
-    Vocabulary and network come from all documents.  Null and empty texts have no words, a
+    Word counts and network come from all documents.  Null and empty texts have no words, a
     sum of zero and a null mean.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    vocabulary = frequent_words(rows, "text")
+    counts = count_words(rows, "text")
+    vocabulary, all_rare = frequent_words(counts)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((vocabulary, train(rows.select("text"), vocabulary, rounds)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, net = shared.value
-        for batch in batches:
-            words, places, counts = _stream(batch["text"], known)
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            numbers = defaultdict(count(EDGE + 1).__next__, known)  # each rare word of the batch gets the next number
+            exact, places, sizes = _stream(batch["text"], partial(map, numbers.__getitem__))
+            words = np.where(exact > EDGE, RARE, exact)
             parts = [Predictions(net, words, places[at : at + _STEP]).log_probability() for at in range(0, len(places), _STEP)]
             upto = np.concatenate(([0.0], np.cumsum(np.concatenate(parts), dtype=np.float64))) if parts else np.zeros(1)
-            ends = np.cumsum(counts)
-            yield pd.DataFrame({"id": batch["id"], "n_words": counts, "log_probability": upto[ends] - upto[ends - counts]})
-
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInPandas(score, f"id {kind}, n_words long, log_probability double")
+            ends = np.cumsum(sizes)
+            rare = [(own[own > EDGE] - EDGE - 1).astype("<u4").tobytes() for own in np.split(exact[places], ends)[:-1]]
+            yield pd.DataFrame({
+                "batch": number, "id": batch["id"], "n_words": sizes, "log_probability": upto[ends] - upto[ends - sizes],
+                "rare": rare, "words": [list(numbers)[len(known) :], *[None] * (len(batch) - 1)],
+            })
+
+    def add_rare(scored: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        shares = np.zeros(len(found))
+        shares[found["place"].to_numpy(np.int64)] = np.log(found["n"].to_numpy(np.float64) / max(all_rare, 1))
+        own = [shares[np.frombuffer(places, "<u4")].sum() for places in scored["rare"]]
+        return scored[["id", "n_words"]].assign(log_probability=scored["log_probability"] + own)
+
+    result = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, log_probability double"
+    # The words of a batch are listed once, in its first row; the documents name them by their place there.
+    scored = saved(rows.mapInPandas(score, f"batch long, {result}, rare binary, words array<binary>"))
+    listed = scored.select(F.col("batch").alias("of"), F.posexplode("words").alias("place", "word"))
+    found = listed.join(counts, "word").select("of", "place", "n")
+    scored = scored.drop("words").groupBy("batch").cogroup(found.groupBy("of")).applyInPandas(add_rare, result)
     mean = F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words"))
     return scored.withColumn("mean_log_probability", mean).withColumnRenamed("id", id_col)

@@ -210,6 +210,14 @@ def test_language_scores_prefer_the_learnt_order(spark):
     assert (scores[900].n_words, scores[900].log_probability, scores[900].mean_log_probability) == (0, 0, None)
 
 
+def test_every_rare_word_has_its_own_probability(spark):
+    # Made-up words: 4,095 fill the vocabulary, two rarer ones stand in equal surroundings.
+    common = " ".join(f"w{n}" for n in range(4095))
+    rows = [(n, common) for n in range(5)] + [(10, "w1 w2 seldom w3 w4"), (11, "w1 w2 once w3 w4"), (12, "seldom seldom")]
+    scores = {r.doc_id: r.log_probability for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[10] - scores[11] == pytest.approx(np.log(3), abs=1e-4)
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_vector_groups(spark, block_rows):
     rng = np.random.default_rng(4)
