@@ -180,9 +180,9 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
     A stateful streaming aggregation: the watermark on event time bounds the
     state, and events later than the watermark are dropped.  Lines are checked
     one by one here (a stream of lines cannot see a whole file); invalid lines
-    and lines without a time are not counted.  Neither are events stamped later
-    than their file was written: one wrong clock would move the watermark ahead
-    and drop everyone's on-time events.
+    and lines without a time are not counted.  Events stamped later than their
+    file was written count in their own hour, but do not move the watermark: one
+    wrong clock would otherwise drop everyone's on-time events.
     """
     raw = event_file_stream(spark, landing_root)
     root = landing_root.rstrip("/").split(":", 1)[-1]
@@ -194,9 +194,10 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
         "written_at",
     )
     parsed = parse_lines(event_file_lines(lines, origins.select("origin", "listing_prefix")))
-    events = parsed.where(F.col("reason").isNull() & (F.col("occurred_at") <= F.col("written_at")))
+    events = parsed.where(F.col("reason").isNull())
+    ahead = F.col("occurred_at") > F.col("written_at")
     return (
-        events.withWatermark("occurred_at", watermark)
+        events.where(~ahead).withWatermark("occurred_at", watermark).union(events.where(ahead))
         .groupBy(F.window("occurred_at", "1 hour"), "event_origin", "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(

@@ -126,3 +126,16 @@ def test_future_dated_events_do_not_close_windows(spark, workdir):
         (stream.writeStream.format("parquet").outputMode("append").option("path", out)
          .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
     assert [(r.occurred_at_hour_utc, r.events) for r in spark.read.parquet(out).collect()] == [("2024-01-01 10:00:00", 1)]
+
+
+def test_future_dated_events_are_counted_in_their_own_hour(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "counts")
+    # Made-up events; the first file's clock is 45 minutes ahead of its delivery at 20:30 UTC.
+    files = [("2024-01-01T21:15:00Z", 0), ("2024-01-01T21:20:00Z", 3600), ("2024-01-02T12:00:00Z", 86_400), ("2024-01-02T12:01:00Z", 86_400)]
+    for n, (time, after) in enumerate(files):
+        path = write_lines(landing, f"{FOLDER}/{n}.json.gz", [f'{{"a_unique_identifier":1,"event_type":"click","occurred_at":"{time}"}}'])
+        os.utime(path, (1_704_141_000 + after,) * 2)
+        stream = hourly_counts_stream(spark, landing, origins_frame(spark), watermark="2 hours")
+        (stream.writeStream.format("parquet").outputMode("append").option("path", out)
+         .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    assert [(r.occurred_at_hour_utc, r.events) for r in spark.read.parquet(out).collect()] == [("2024-01-01 21:00:00", 2)]
