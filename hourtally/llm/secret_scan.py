@@ -1,7 +1,7 @@
 """Secrets in texts, weighed by how many owners share them.
 
-A credential that many unrelated owners carry is an example copied from documentation;
-one that a single owner carries may be live.  Everything runs in Spark's own functions.
+A credential that many unrelated owners or very many repositories carry is an example copied
+from documentation; one that a few carry may be live.  Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -42,14 +42,14 @@ def _hits(text: Column, number: int, kind: Kind) -> Column:
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", shared_by: int = 3) -> DataFrame:
+                 owner: str = "source", shared_by: int = 3, copied_in: int = 10) -> DataFrame:
     """One row per span: row (a number per input row), id, text_hash, kind, start, end, copied.
 
     Positions are code points, the end exclusive.  Matches of the base kinds always count.
-    Loose strings count if they mix letters and digits, overlap no base span and are found
-    with fewer than ``shared_by`` owners.  ``copied`` marks values that at least ``shared_by``
-    owners or, where owners are unknown, repositories hold.  Rows without any span give one
-    row with a null kind, so that every input row is present.
+    Loose strings count if they mix letters and digits, overlap no base span and are not
+    copied.  ``copied`` marks values that at least ``shared_by`` owners or ``copied_in``
+    repositories hold; a repository whose owner is unknown counts as an owner too.  Rows
+    without any span give one row with a null kind, so that every input row is present.
     """
     prefilter = "|".join(k.pattern for k in KINDS)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -77,10 +77,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", re
                 F.sha2("secret", 256).alias("value"))
     )
     found = saved(found)
-    carriers = (
-        found.groupBy("value", F.coalesce("owner", "repository").alias("owner")).agg(F.lit(1).alias("one"))
-        .groupBy("value").agg((F.count("*") >= shared_by).alias("copied"))
-    )
+    holders = found.select("value", F.coalesce("owner", "repository").alias("owner"), "repository").distinct()
+    copied = (F.count_distinct("owner") >= shared_by) | (F.count_distinct("repository") >= copied_in)
+    carriers = holders.groupBy("value").agg(copied.alias("copied"))
     judged = found.join(carriers, "value")
     base = judged.where(F.col("kind") < len(BASE_KINDS))
     covered = base.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
@@ -91,9 +90,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", re
 
 
 def secret_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                  owner: str = "source", shared_by: int = 3) -> DataFrame:
+                  owner: str = "source", shared_by: int = 3, copied_in: int = 10) -> DataFrame:
     """One row per document: counts of the base kinds, a digest of their spans, all spans, and how many are copied."""
-    spans = secret_spans(docs, id_col, text, repository, owner, shared_by)
+    spans = secret_spans(docs, id_col, text, repository, owner, shared_by, copied_in)
     label = F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), F.col("kind") + 1)
     entry = F.struct("start", "kind", F.concat_ws(":", label, "start", "end").alias("span"))
     base = F.col("kind") < len(BASE_KINDS)
@@ -110,12 +109,12 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text", r
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                   owner: str = "source", shared_by: int = 3, instead: str = "[SECRET]") -> DataFrame:
+                   owner: str = "source", shared_by: int = 3, instead: str = "[SECRET]", copied_in: int = 10) -> DataFrame:
     """The same rows and columns with every span of a secret replaced; all other text stays as it is.
 
     Spans that overlap give one replacement.  Null texts stay null.
     """
-    spans = secret_spans(docs, id_col, text, repository, owner, shared_by).where("kind is not null")
+    spans = secret_spans(docs, id_col, text, repository, owner, shared_by, copied_in).where("kind is not null")
     found = spans.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans")
     )

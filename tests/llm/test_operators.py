@@ -184,6 +184,14 @@ def test_only_strings_of_few_owners_are_added(spark):
     assert found == {0: "", 1: "", 2: "", 3: "", 9: "owned:4:28"}
 
 
+def test_strings_in_very_many_repositories_are_copied(spark):
+    # made-up tokens that all documents of a single owner share
+    text = "see " + "zz19" * 6 + " and AKIA" + "Q7" * 8
+    table = spark.createDataFrame([(n, text, "s0") for n in range(12)], "doc_id long, text string, source string")
+    assert {(r.spans, r.n_owned, r.n_copied) for r in secret_report(table).collect()} == {("access:33:53", 0, 1)}
+    assert {r.text for r in redact_secrets(table).collect()} == {"see " + "zz19" * 6 + " and [SECRET]"}
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     rng = random.Random(8)
     rows = []
