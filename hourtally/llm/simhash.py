@@ -90,9 +90,11 @@ def _halfway_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                   max_bits: int = 2) -> DataFrame:
+                   max_bits: int = 2, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: id, fingerprint (16 hex digits), component_id (smallest linked id, itself included).
 
+    The columns named in ``also`` come along.
+
     Documents link if their fingerprints differ in at most ``max_bits`` bits, an even number.
     Null and empty texts have fingerprint zero and link like any others.  Rows without an id
     are left out, as no group can name them; repeated ids each keep their row.
@@ -102,11 +104,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     hashed = F.pandas_udf(lambda s: pd.Series([fingerprint(t, shingle_words) for t in s], dtype="int64"), "long")
     prints = saved(
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("id"), hashed(F.col(text).cast("binary")).alias("bits"))
+        .select(F.col(id_col).cast("long").alias("id"), hashed(F.col(text).cast("binary")).alias("bits"), *also)
     )
     distinct = prints.groupBy("bits").agg(F.min("id").alias("node"))
     components = connected_components(_halfway_links(distinct, max_bits))
     groups = distinct.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "bits").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", *also
     )
