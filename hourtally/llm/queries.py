@@ -15,6 +15,8 @@ from hourtally.llm.simhash import simhash_groups
 from hourtally.llm.token_matrix import token_matrix
 from hourtally.llm.unigram import encode_pieces
 from hourtally.llm.vector_dedup import near_duplicate_vectors
+from hourtally.llm.warc import page_records, read_archives, write_archives
+from hourtally.session import scratch_path
 from hourtally.sources.tables import read_table
 
 #: Labels of this quarter of the documents stay unseen by the classifier, to measure it.
@@ -79,3 +81,10 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that earlier documents hold."""
     return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of an archive of all pages, as read back from its files."""
+    root = scratch_path(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), root)
+    return page_records(read_archives(spark, root, payloads=False))
