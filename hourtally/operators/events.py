@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourtally.functions.eventtime import utc_day, utc_hour
-from hourtally.schemas import LAKE_COLUMNS
+from hourtally.schemas import FOLDER_DAY, LAKE_COLUMNS
 from hourtally.sources.lines import parse_lines
 from hourtally.sources.listing import attach_origin_folder
 
@@ -58,14 +58,6 @@ def failed_units(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*UNIT).distinct()
 
 
-def lines_of_passed_units(parsed: DataFrame) -> DataFrame:
-    """Lines of units without any invalid line.
-
-    The failed-unit set has at most one row per (origin, day), so it is broadcast.
-    """
-    return parsed.join(F.broadcast(failed_units(parsed)), list(UNIT), "left_anti")
-
-
 def in_days(first_day: str, last_day: str, col: str = "folder_day") -> F.Column:
     return F.col(col).between(F.lit(first_day), F.lit(last_day))
 
@@ -87,28 +79,31 @@ def scope_lines(lines: DataFrame, origins: DataFrame, first_day: str, last_day:
 
 def ingest_rows(lines: DataFrame, origins: DataFrame, first_day: str, last_day: str, late_days: int = 0,
                 units: DataFrame | None = None, same_day_only: bool = False,
-                failed: DataFrame | None = None) -> DataFrame:
+                failed: DataFrame | None = None, with_folder: bool = False) -> DataFrame:
     """The lake rows of an ingest of the requested days [first_day, last_day].
 
     Reads the folders of the requested days, drops every failed unit whole,
     then keeps rows with a time that falls in the requested days.  With
     ``same_day_only`` a row is kept only in its own folder's day, which is how
     a single-unit run sees the data.  Repeats are kept.  ``failed`` may pass
-    the failed-unit set when it was computed already.
+    the failed-unit set when it was computed already.  ``with_folder`` adds the
+    day folder that each row comes from.
     """
     scoped = scope_lines(lines, origins, first_day, last_day, late_days, units)
     parsed = parse_lines(scoped)
     bad = failed if failed is not None else failed_units(parse_lines(scoped, payload=False))
-    kept = parsed.join(F.broadcast(bad.select(*UNIT)), list(UNIT), "left_anti").where(
-        F.col("occurred_at").isNotNull()
-    )
-    rows = kept.withColumn("occurred_at_date_utc", utc_day("occurred_at")).withColumn(
-        "occurred_at_hour_utc", utc_hour("occurred_at")
-    )
-    rows = rows.where(in_days(first_day, last_day, "occurred_at_date_utc"))
+    kept = parsed.join(F.broadcast(bad.select(*UNIT)), list(UNIT), "left_anti")
+    rows = dated_rows(kept, first_day, last_day)
     if same_day_only:
         rows = rows.where(F.col("occurred_at_date_utc") == F.col("folder_day"))
-    return rows.select(*LAKE_COLUMNS)
+    return rows if with_folder else rows.select(*LAKE_COLUMNS)
+
+
+def dated_rows(parsed: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Lake rows, with their day folder, of the parsed lines whose time falls in the days."""
+    timed = parsed.where(F.col("occurred_at").isNotNull()).withColumn("occurred_at_date_utc", utc_day("occurred_at"))
+    rows = timed.withColumn("occurred_at_hour_utc", utc_hour("occurred_at"))
+    return rows.where(in_days(first_day, last_day, "occurred_at_date_utc")).select(*LAKE_COLUMNS, FOLDER_DAY)
 
 
 def event_time_buckets(lines: DataFrame, origins: DataFrame) -> DataFrame:

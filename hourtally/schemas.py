@@ -24,6 +24,14 @@ LAKE_SCHEMA = T.StructType(
     ]
 )
 LAKE_COLUMNS = tuple(f.name for f in LAKE_SCHEMA.fields)
+# Lake files also keep the day folder that each row was read from, so that reading one
+# folder again replaces that folder's rows only.
+FOLDER_DAY = "folder_day"
+STORED_LAKE_SCHEMA = T.StructType(
+    [f for f in LAKE_SCHEMA.fields if f.name not in LAKE_PARTITIONS]
+    + [T.StructField(FOLDER_DAY, T.StringType())]
+    + [f for f in LAKE_SCHEMA.fields if f.name in LAKE_PARTITIONS]
+)
 
 # The rollup table's nine columns in table order.
 ROLLUP_COLUMNS = (
