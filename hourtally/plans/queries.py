@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators import events as ev
-from hourtally.operators import ledger, monitoring, quality, scheduling
+from hourtally.operators import ledger, monitoring, quality, run_history, scheduling, sessions
 from hourtally.operators.rollup import daily_activity_totals, filter_slice, hourly_activity_counts, rollup_rows
 from hourtally.plans.hourly import backfill_slices as _backfill
 from hourtally.plans.hourly import run_hourly_job as _run_hourly_job
 from hourtally.plans.hourly import slice_table_rows, slices_frame
+from hourtally.plans.erasure import erase_identifiers as _erase
 from hourtally.plans.ingest import day_list, ingest_events as _ingest
-from hourtally.plans.publish import load_events_raw as _load_events_raw
+from hourtally.plans.ingest import deduplicate_event_lake as _deduplicate
+from hourtally.plans.ingest import salvage_failed_units as _salvage
+from hourtally.plans.publish import publish_rollup as _publish
 from hourtally.plans.publish import table_rows
+from hourtally.plans.raw_events import load_events_raw as _load_events_raw
 from hourtally.schemas import (
     DEFAULT_FIRST_DAY,
     DEFAULT_LAST_DATA_HOUR,
@@ -187,6 +191,11 @@ def event_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.event_volume_forecast(rollup_rows(lake_rows(spark, folder)))
 
 
+def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each identifier's sessions, parted by more than half an hour of silence."""
+    return sessions.activity_sessions(lake_rows(spark, folder))
+
+
 def direct_json_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rollup computed straight from the event lines, no lake written."""
     return rollup_rows(lake_rows(spark, folder))
@@ -253,18 +262,62 @@ def export_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(stage).select(*ROLLUP_COLUMNS, F.col("_metadata.file_path").alias("stage_file"))
 
 
+def _raw_table(spark: SparkSession) -> tuple[str, str, str]:
+    work = scratch_path(spark, "events_raw")
+    return "events_raw_" + work.rsplit("-", 1)[-1], f"{work}/table", f"{work}/ledger"
+
+
 def load_events_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lake's files into events_raw twice; the second run adds nothing."""
     root = _ingested_lake(spark, folder, "lake")
-    work = scratch_path(spark, "events_raw")
-    table = "events_raw_" + work.rsplit("-", 1)[-1]
-    ledger_root = f"{work}/ledger"
+    table, location, ledger_root = _raw_table(spark)
     for _ in range(2):
-        manifest = stage_manifest(spark, root, with_md5=False)
-        _load_events_raw(spark, manifest, ledger_root, table=table, location=f"{work}/table")
+        _load_events_raw(spark, root, ledger_root, table, location)
     return table_rows(spark, table, LAKE_COLUMNS)
 
 
+def events_raw_load_report(spark: SparkSession, folder: str, first_load_until: str = "2024-02-29") -> DataFrame:
+    """Load a growing lake into events_raw twice; what the second load did with every lake file."""
+    rows = ev.ingest_rows(_lines(spark, folder), _origins(spark, folder), DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
+    root = scratch_path(spark, "lake")
+    table, location, ledger_root = _raw_table(spark)
+    early = F.col("occurred_at_date_utc") <= first_load_until
+    for part in (rows.where(early), rows.where(~early)):
+        _write_lake(spark, part, root)
+        _compact(spark, root)
+        report = _load_events_raw(spark, root, ledger_root, table, location)
+    return report
+
+
+def salvage_failed_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake once the good lines of refused folder days are in, too."""
+    root, work = scratch_path(spark, "lake"), scratch_path(spark, "salvage")
+    lines, origins = _lines(spark, folder), _origins(spark, folder)
+    report = _ingest(spark, lines, _listing(spark, folder), origins, root, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
+    _salvage(spark, lines, origins, report.where("status = 'failed'"), root, f"{work}/quarantine", DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY,
+             f"{work}/stage")
+    return _read_lake(spark, root)
+
+
+def deduplicate_event_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """A lake that holds every event once, however often it was delivered."""
+    root = scratch_path(spark, "distinct-lake")
+    _deduplicate(spark, _lines(spark, folder), _origins(spark, folder), root, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
+    return _read_lake(spark, root)
+
+
+def erase_identifiers(spark: SparkSession, folder: str, ids: tuple[int, ...] = (7_000_001,)) -> DataFrame:
+    """The lake after all events of some identifiers are gone from lake, stage and rollup table."""
+    from hourtally.plans.rollup import stage_rollup as _stage
+
+    root, work = _ingested_lake(spark, folder, "lake"), scratch_path(spark, "erasure")
+    table = "rollup_" + work.rsplit("-", 1)[-1]
+    _stage(spark, root, f"{work}/stage")
+    _publish(spark, stage_manifest(spark, f"{work}/stage", unit="folder"), f"{work}/ledger", table, f"{work}/table")
+    _erase(spark, spark.createDataFrame([(i,) for i in ids], "a_unique_identifier int"), root, f"{work}/stage", table)
+    return _read_lake(spark, root)
+
+
 # ---- the hourly job ------------------------------------------------------------------------
 
 def _job_roots(spark: SparkSession, name: str) -> tuple[str, str, str, str, str]:
@@ -348,6 +401,16 @@ def slice_status_board(spark: SparkSession, folder: str) -> DataFrame:
     return scheduling.slice_status_board(read_table(spark, folder, "run_requests"), _origins(spark, folder))
 
 
+def hourly_run_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many input files each hourly run found when it started."""
+    return run_history.hourly_run_inputs(read_table(spark, folder, "run_requests"), _listing(spark, folder), _origins(spark, folder))
+
+
+def unit_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ingest run's outcome in the order of its folder day, with the flips between ok and failed."""
+    return run_history.unit_ingest_history(read_table(spark, folder, "ingest_runs"), _origins(spark, folder))
+
+
 # ---- SQL entry point -----------------------------------------------------------------------
 
 def run_sql(spark: SparkSession, folder: str) -> DataFrame:

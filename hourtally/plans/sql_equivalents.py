@@ -570,3 +570,79 @@ FROM files f
 LEFT JOIN per_unit u USING (event_origin, folder_day)
 LEFT JOIN repeats r USING (event_origin, folder_day)
 """
+
+SALVAGED_LAKE_SQL = PARSED_LINES_CTE + """
+SELECT a_int AS a_unique_identifier, b_int AS another_id, event_type, occurred_at, source, raw,
+       occurred_at_date_utc, occurred_at_hour_utc, event_origin
+FROM valid
+WHERE folder_day BETWEEN '2024-01-01' AND '2024-03-31'
+  AND occurred_at_date_utc BETWEEN '2024-01-01' AND '2024-03-31'
+"""
+
+DISTINCT_EVENTS_SQL = PARSED_LINES_CTE + """
+SELECT a_int AS a_unique_identifier, b_int AS another_id, event_type, occurred_at, source, raw,
+       occurred_at_date_utc, occurred_at_hour_utc, event_origin
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_origin, body ORDER BY object_key, line_no) AS copy
+    FROM valid v
+    WHERE folder_day BETWEEN '2024-01-01' AND '2024-03-31'
+      AND NOT EXISTS (SELECT 1 FROM failed_units f
+                      WHERE f.event_origin = v.event_origin AND f.folder_day = v.folder_day)
+)
+WHERE copy = 1 AND occurred_at_date_utc BETWEEN '2024-01-01' AND '2024-03-31'
+"""
+
+ERASED_LAKE_SQL = PARSED_LINES_CTE + "SELECT * FROM lake WHERE a_unique_identifier IS DISTINCT FROM 7000001"
+
+ACTIVITY_SESSIONS_SQL = PARSED_LINES_CTE + """
+, gaps AS (
+    SELECT event_origin, a_unique_identifier, occurred_at,
+           occurred_at - lag(occurred_at) OVER who > INTERVAL 30 MINUTE AS starts
+    FROM lake WHERE a_unique_identifier IS NOT NULL
+    WINDOW who AS (PARTITION BY event_origin, a_unique_identifier ORDER BY occurred_at)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY event_origin, a_unique_identifier ORDER BY occurred_at
+                                             RANGE UNBOUNDED PRECEDING) AS session
+    FROM gaps
+)
+SELECT event_origin, a_unique_identifier, min(occurred_at) AS session_start, max(occurred_at) AS session_end,
+       count(*) AS events
+FROM numbered GROUP BY event_origin, a_unique_identifier, session
+"""
+
+HOURLY_RUN_INPUTS_SQL = """
+WITH runs AS (
+    SELECT DISTINCT run_id, partition_key, data_origin, start_time,
+           date_trunc('hour', try_strptime(partition_key, '%Y-%m-%d-%H:%M')) - INTERVAL 1 HOUR AS data_hour
+    FROM run_requests
+    WHERE job_name = 'hourly_rollup_job' AND data_origin IN (SELECT origin FROM data_origins)
+      AND regexp_full_match(partition_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}:[0-9]{2}')
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM object_listing l
+               WHERE starts_with(l.object_key, 'some-partition/' || data_origin || '/' || strftime(data_hour, '%Y-%m-%d') || '/')
+                 AND l.last_modified <= start_time) AS total_target_files
+    FROM runs WHERE data_hour IS NOT NULL
+)
+SELECT run_id, partition_key, data_origin, start_time, strftime(data_hour, '%Y-%m-%dT%H:00:00') AS adjusted_datetime,
+       total_target_files, CASE WHEN total_target_files > 0 THEN strftime(data_hour, '%Y-%m-%d %H:00:00') END AS target_hour
+FROM counted
+"""
+
+UNIT_INGEST_HISTORY_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (run_id) data_origin AS event_origin, left(adjusted_datetime, 10) AS folder_day, run_id, started_at,
+           CASE WHEN finished_at IS NULL THEN 'stopped' WHEN error_message IS NOT NULL THEN 'failed'
+                WHEN total_target_files = 0 THEN 'empty' ELSE 'ok' END AS outcome
+    FROM ingest_runs WHERE data_origin IN (SELECT origin FROM data_origins)
+),
+decided AS (
+    SELECT run_id, outcome <> lag(outcome) OVER (PARTITION BY event_origin, folder_day ORDER BY started_at, run_id) AS flip
+    FROM runs WHERE outcome IN ('ok', 'failed')
+)
+SELECT event_origin, folder_day, CAST(row_number() OVER unit AS INTEGER) AS run_no, run_id, started_at, outcome,
+       count(*) FILTER (flip) OVER unit AS flips
+FROM runs LEFT JOIN decided USING (run_id)
+WINDOW unit AS (PARTITION BY event_origin, folder_day ORDER BY started_at, run_id)
+"""

@@ -94,11 +94,6 @@ def table_partitions(spark: SparkSession, name: str, prefix: Mapping[str, str] |
     return out
 
 
-def append_rows(df: DataFrame, name: str) -> None:
-    cols = df.sparkSession.table(name).columns
-    df.select(*cols).write.insertInto(name, overwrite=False)
-
-
 def clear_partitions(spark: SparkSession, name: str, specs: Iterable[Mapping[str, str]]) -> int:
     """Empty each fully specified partition; returns how many were cleared."""
     table = spark.table(name)

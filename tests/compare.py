@@ -6,7 +6,7 @@ import decimal
 import duckdb
 
 INPUT_TABLES = ("activity_lines", "object_listing", "data_origins", "rollup_stage_rows", "load_history",
-                "run_requests")
+                "run_requests", "ingest_runs")
 
 
 def duckdb_over(folder: str):
