@@ -29,8 +29,19 @@ ACCESS = Kind("access", "AKIA[A-Z0-9]{12,}", 0, 16)
 HEX = Kind("hex", "[0-9a-f]{32,}", 0, 32)
 BASE_KINDS = (ASSIGN, ACCESS, HEX)
 #: Long mixed strings that no key word announces; only those of few owners count as secrets.
-LOOSE = Kind("owned", "[A-Za-z0-9+/_-]{20,}", 0, 20)
+#: A web address is matched whole, so that no part of it is taken for a secret.
+_LONG = "[A-Za-z0-9+/_-]{20,}"
+LOOSE = Kind("owned", rf"https?://\S+|{_LONG}", 0, 20)
 KINDS = (*BASE_KINDS, LOOSE)
+#: Where letters of one case, of the other, and digits touch.
+_TURNS = "(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
+_UUID = "^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+
+
+def _looks_random(hit: Column) -> Column:
+    """Whether a string changes between letters and digits too often for words, paths or serial numbers."""
+    mixed = hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & ~hit.rlike("^https?://") & ~hit.rlike(_UUID)
+    return mixed & (4 * F.regexp_count(hit, F.lit(_TURNS)) >= F.length(hit))
 
 
 def _hits(text: Column, number: int, kind: Kind) -> Column:
@@ -46,12 +57,12 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", re
     """One row per span: row (a number per input row), id, text_hash, kind, start, end, copied.
 
     Positions are code points, the end exclusive.  Matches of the base kinds always count.
-    Loose strings count if they mix letters and digits, overlap no base span and are not
-    copied.  ``copied`` marks values that at least ``shared_by`` owners or ``copied_in``
+    Loose strings count if they look random, overlap no base span, stand in no web address
+    and are not copied.  ``copied`` marks values that at least ``shared_by`` owners or ``copied_in``
     repositories hold; a repository whose owner is unknown counts as an owner too.  Rows
     without any span give one row with a null kind, so that every input row is present.
     """
-    prefilter = "|".join(k.pattern for k in KINDS)
+    prefilter = "|".join([*(k.pattern for k in BASE_KINDS), _LONG])
     body = F.coalesce(F.col(text), F.lit(""))
     hits = F.when(body.rlike(prefilter), F.array(*[_hits(body, n, k) for n, k in enumerate(KINDS)]))
     scanned = saved(docs.select(
@@ -72,7 +83,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", re
         least = F.when(F.col("kind") == n, k.least).otherwise(least)
     found = (
         pieces.withColumn("secret", secret).where(F.length("secret") >= least)
-        .where((F.col("kind") != len(BASE_KINDS)) | (F.col("hit").rlike("[0-9]") & F.col("hit").rlike("[A-Za-z]")))
+        .where((F.col("kind") != len(BASE_KINDS)) | _looks_random(F.col("hit")))
         .select("row", "id", "repository", "owner", "kind", (F.col("end") - F.length("hit")).alias("start"), "end",
                 F.sha2("secret", 256).alias("value"))
     )

@@ -184,6 +184,15 @@ def test_only_strings_of_few_owners_are_added(spark):
     assert found == {0: "", 1: "", 2: "", 3: "", 9: "owned:4:28"}
 
 
+def test_ordinary_long_strings_stay(spark):
+    # made-up keys in the last two
+    plain = ["see https://example.org/archive/2024/annual-report-summary for more", "in /usr/local/lib/python3/site-packages/module2", "No. SN-2024-000123-AB-77-XY",
+             "covid19-update-for-all-members", "at https://files.example.com/d/1aB2c3D4e5F6g7H8i9J0k1L2 now", "id 550e8400-e29b-41d4-a716-446655440000"]
+    keys = ["x Zk3vQ9pL2mX7cR4tB8nW end", "x wJa1rXUt/nFEMI7K+bPxRfi9CY end"]
+    table = spark.createDataFrame([(n, t, f"s{n}") for n, t in enumerate(plain + keys)], "doc_id long, text string, source string")
+    assert [r.text for r in redact_secrets(table).orderBy("doc_id").collect()] == [*plain, "x [SECRET] end", "x [SECRET] end"]
+
+
 def test_strings_in_very_many_repositories_are_copied(spark):
     # made-up tokens that all documents of a single owner share
     text = "see " + "zz19" * 6 + " and AKIA" + "Q7" * 8
