@@ -21,7 +21,7 @@ from hourtally.llm.components import saved
 #: A-Z, a-z and the Latin letters from U+00C0 to U+00FF by their code points; all else parts words.
 _LETTERS = bytes(n if chr(n).isascii() and chr(n).isalpha() or n >= 0xC0 else 32 for n in range(256)).lower()
 #: Distinct words that a task counts before it passes them on.
-_HELD_WORDS = 500_000
+_HELD_WORDS = 200_000
 #: Rows of one side of a dense comparison.
 _TILE = 256
 #: Rows that a task gets on average.
