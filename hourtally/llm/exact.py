@@ -8,6 +8,7 @@ lacks is never taken for a repeat.
 
 from __future__ import annotations
 
+import math
 import string
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from hourtally.llm.components import saved
 
 _DIGEST = 32
+#: Rows for each shard of the index, which one task holds at once.
+SHARD_ROWS = 250_000
 INDEX_SCHEMA = "shard int, sizes array<int>, bits binary, digests binary, winners binary, counts binary"
 GROUP_SCHEMA = "digest binary, keep_id long, group_size long"
 
@@ -132,13 +135,14 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str =
     Texts are equal if they are identical once A-Z count as a-z; of equal texts the row
     with the largest id stays.  A stable half of the documents serves as the history, the
     other half arrives.  Null texts count as empty; rows without an id are left out.
-    ``shards`` (default: the session's shuffle partitions) should grow with the corpus.
+    Other columns, whatever their names, are ignored.  ``shards``: parts of the index, by
+    default one for every ``SHARD_ROWS`` documents and one for each shuffle partition.
     """
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digests = saved(
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text)).alias("hex"))
     )
+    shards = shards or math.ceil(digests.count() / SHARD_ROWS) + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier = F.xxhash64("id") < 0
     groups = merge_into_index(digest_index(digests.where(earlier), shards), digests.where(~earlier), shards)
     found = groups.select(F.lower(F.hex("digest")).alias("hex"), "keep_id", "group_size")
