@@ -10,6 +10,7 @@ window that an earlier document holds too are removed.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ _DEALT = "shard int, keys binary, docs binary, places binary"
 _FOUND = "shard int, docs binary, places binary"
 #: Documents whose runs a task holds at once.
 BATCH_ROWS = 2500
+#: Text for each shard, whose runs one task holds at once.
+SHARD_BYTES = 16 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,6 +42,15 @@ def _rolling(words: list[bytes], size: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
+def _origin(text: bytes) -> np.uint32:
+    """Where a text's places start to count, modulo 2**32.
+
+    Places found in another text of the same id then lie beyond this text's end, but for a
+    chance of its number of words in 2**32.
+    """
+    return np.uint32(xxhash.xxh32_intdigest(text))
+
+
 def _short(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(32)).astype("<u4")
 
@@ -113,14 +125,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     A word goes if some window of ``window`` words around it also starts in a document with a
     smaller id; windows are judged on the texts as they came.  Null texts have no words.
-    Rows without an id lose nothing and take nothing from others.  ``shards`` (default: one
-    for each of the session's shuffle partitions) should grow with the corpus.  Each batch of
+    Rows without an id lose nothing and take nothing from others.  Repeated rows are treated
+    alike; rows that share an id but not the text are judged one by one.  Other columns,
+    whatever their names, are ignored.  ``shards``: parts into which all runs are dealt, by
+    default one for every ``SHARD_BYTES`` of text and one for each shuffle partition.  Each batch of
     documents settles its own repeats first and sends one of them on, so that a passage that
     very many documents hold brings few rows to its shard.
     """
     block = (window + 1) // 2
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    if not shards:
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = math.ceil(size / SHARD_BYTES) + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches, BATCH_ROWS):
@@ -139,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches, BATCH_ROWS):
             batch = batch[batch["places"].notna()]
-            runs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            runs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
             for body, hits in zip(batch["text"], batch["places"], strict=True):
                 words = body.split()
                 own = _rolling(words, window)
@@ -147,8 +163,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
                 at = np.flatnonzero(np.isin(_short(_rolling(words, block)), np.frombuffer(hits, "<u4")))
                 np.add.at(edges, np.minimum(np.maximum(at - (window - block), 0), len(own)), 1)
                 np.add.at(edges, np.minimum(at + 1, len(own)), -1)
-                places.append(np.flatnonzero(np.cumsum(edges)[: len(own)] > 0))
-                runs.append(own[places[-1]])
+                near = np.flatnonzero(np.cumsum(edges)[: len(own)] > 0)
+                places.append(near.astype(np.uint32) + _origin(body))
+                runs.append(own[near])
             docs = np.repeat(batch["id"].to_numpy(np.int64), [len(r) for r in runs[1:]])
             keys, place = np.concatenate(runs), np.concatenate(places).astype("<u4")
             order, starts, sizes = _equal_runs(keys)
@@ -165,7 +182,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
             for doc, body, found in batch[["id", "text", "places"]].itertuples(index=False):
                 words = body.split()
                 edges = np.zeros(len(words) + 1, np.int64)
-                at = np.frombuffer(found, "<u4") if found is not None else np.zeros(0, np.int64)
+                at = np.frombuffer(found or b"", "<u4") - _origin(body)
+                at = at[at < max(len(words) - window + 1, 0)].astype(np.int64)
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + window, -1)
                 keep = np.cumsum(edges)[:-1] == 0
