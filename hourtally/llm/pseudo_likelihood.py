@@ -1,11 +1,11 @@
 """Masked pseudo-likelihood: how well both sides of every word predict it.
 
 A small network in numpy looks at the words before and after a place and gives a
-probability to the word there.  Each task trains a copy on what it reads, with a part of
-the places masked at random; the copies are averaged in a few rounds over the whole corpus.
-A document's score is the sum of its words' conditional log-probabilities.  The network
-tells the most frequent words apart; a rarer word has the network's probability of any rare
-word, times its own share of all rare words in the corpus.
+probability to the word there.  Each task trains a copy on what it reads; the copies are
+averaged in a few rounds over the whole corpus, and every place is masked in one of them.
+A document's score is the sum of its words' conditional log-probabilities.  The most
+frequent words have outputs of their own; the others share outputs by a hash, and each has
+its output's probability times its own share of that output's words in the corpus.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import count, repeat
+from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,13 @@ from hourtally.llm.components import saved
 
 CLASSES = 64
 VOCABULARY = CLASSES * CLASSES
-#: The last two numbers stand for all rarer words and for the places beyond a text's ends.
-RARE, EDGE = VOCABULARY - 1, VOCABULARY
+#: The last outputs are shared by all but the most frequent words.
+SHARED = 1024
+FREQUENT = VOCABULARY - SHARED
+#: Stands for the places beyond a text's ends.
+EDGE = VOCABULARY
+#: Places that the network learns from at once.
+_LESSON = 4096
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 24
 _STEP = 1 << 14
@@ -37,15 +43,22 @@ _SHAPES = {
 }
 
 
+class WordNumbers(dict):
+    """The number of every word: its own for frequent words, a shared one for all others."""
+
+    def __missing__(self, word: bytes) -> int:
+        return FREQUENT + crc32(word) % SHARED
+
+
 def new_network(seed: int = 7) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     return {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= logits.max()
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=1, keepdims=True) + np.float32(1e-30)
     return logits
 
 
@@ -120,21 +133,29 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return saved(docs.select(text).mapInPandas(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def frequent_words(counts: DataFrame) -> tuple[dict[bytes, int], int]:
-    """Numbers for the most frequent words, and how many words of the corpus are others."""
+def number_words(counts: DataFrame) -> tuple[WordNumbers, np.ndarray]:
+    """The words' numbers, and for each number how many words of the corpus share it (1 where none do)."""
     # Frequencies by power of two give a floor, so that only a small multiple of the vocabulary is ever sorted.
     power, floor, found = F.floor(F.log2("n")), 0, 0
     powers = counts.groupBy(power.alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
     for row in sorted(powers, reverse=True):
         floor, found = row["power"], found + row["words"]
-        if found >= RARE:
+        if found >= FREQUENT:
             break
-    top = counts.where(power >= floor).orderBy(F.desc("n"), "word").limit(RARE).collect()
-    return {bytes(row["word"]): i for i, row in enumerate(top)}, sum(row["n"] for row in powers) - sum(row["n"] for row in top)
+    top = counts.where(power >= floor).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    sharing = np.zeros(EDGE + 1)
+    for row in counts.groupBy((F.crc32("word") % SHARED).alias("output")).agg(F.sum("n").alias("n")).collect():
+        sharing[FREQUENT + row["output"]] = row["n"]
+    for row in top:
+        sharing[FREQUENT + crc32(row["word"]) % SHARED] -= row["n"]
+    return WordNumbers((bytes(row["word"]), i) for i, row in enumerate(top)), np.maximum(sharing, 1)
 
 
-def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked: float = 0.1, rate: float = 0.1) -> dict[str, np.ndarray]:
-    """Trains on every document (column ``text``, binary) and returns the averaged network, of fixed size."""
+def train(docs: DataFrame, vocabulary: WordNumbers, rounds: int = 2, rate: float = 0.1) -> dict[str, np.ndarray]:
+    """Trains on every word of every document (column ``text``, binary) and returns the averaged network, of fixed size.
+
+    Each round masks its own part of the places: with two rounds, every other word.
+    """
     net = new_network()
 
     def fit(number: int, start: dict[str, np.ndarray]):
@@ -143,11 +164,12 @@ def train(docs: DataFrame, vocabulary: dict[bytes, int], rounds: int = 2, masked
             rng, own = np.random.default_rng((number, task)), {k: v.copy() for k, v in start.items()}
             seen, learnt = {k: np.zeros_like(v) for k, v in own.items()}, 0
             for batch in batches:
-                words, places, _ = _stream(batch["text"], lambda own: map(vocabulary.get, own, repeat(RARE)))
-                chosen = places[rng.random(len(places)) < masked]
+                words, places, _ = _stream(batch["text"], partial(map, vocabulary.__getitem__))
+                words = words.astype(np.uint16)  # which sorts faster
+                chosen = places[number::rounds].copy()
                 rng.shuffle(chosen)
-                for at in range(0, len(chosen), 1024):
-                    Predictions(own, words, chosen[at : at + 1024]).learn(seen, rate)
+                for at in range(0, len(chosen), _LESSON):
+                    Predictions(own, words, chosen[at : at + _LESSON]).learn(seen, rate)
                 learnt += len(chosen)
             if learnt:
                 flat = np.concatenate([own[name].ravel() for name in _SHAPES])
@@ -180,33 +202,36 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """One row per document: id, n_words, log_probability (sum over all words) and its mean per word.
 
-    Word counts and network come from all documents.  Null and empty texts have no words, a
-    sum of zero and a null mean.
+    Word counts and network come from all documents, repeated rows included.  Null and empty
+    texts have no words, a sum of zero and a null mean.  Other columns, whatever their names,
+    are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     counts = count_words(rows, "text")
-    vocabulary, all_rare = frequent_words(counts)
+    vocabulary, sharing = number_words(counts)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, train(rows.select("text"), vocabulary, rounds)))
+    shared = context.broadcast((vocabulary, np.log(sharing), train(rows.select("text"), vocabulary, rounds)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, net = shared.value
+        known, log_sharing, net = shared.value
         for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
             numbers = defaultdict(count(EDGE + 1).__next__, known)  # each rare word of the batch gets the next number
             exact, places, sizes = _stream(batch["text"], partial(map, numbers.__getitem__))
-            words = np.where(exact > EDGE, RARE, exact)
+            fresh = list(numbers)[len(known) :]
+            output = np.append(np.arange(EDGE + 1), [known[word] for word in fresh]).astype(np.uint16)
+            words = output[exact]
             parts = [Predictions(net, words, places[at : at + _STEP]).log_probability() for at in range(0, len(places), _STEP)]
-            upto = np.concatenate(([0.0], np.cumsum(np.concatenate(parts), dtype=np.float64))) if parts else np.zeros(1)
+            upto = np.append(0.0, np.cumsum(np.concatenate([np.zeros(0), *parts]) - log_sharing[words[places]]))
             ends = np.cumsum(sizes)
             rare = [(own[own > EDGE] - EDGE - 1).astype("<u4").tobytes() for own in np.split(exact[places], ends)[:-1]]
             yield pd.DataFrame({
                 "batch": number, "id": batch["id"], "n_words": sizes, "log_probability": upto[ends] - upto[ends - sizes],
-                "rare": rare, "words": [list(numbers)[len(known) :], *[None] * (len(batch) - 1)],
+                "rare": rare, "words": [fresh, *[None] * (len(batch) - 1)],
             })
 
     def add_rare(scored: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         shares = np.zeros(len(found))
-        shares[found["place"].to_numpy(np.int64)] = np.log(found["n"].to_numpy(np.float64) / max(all_rare, 1))
+        shares[found["place"].to_numpy(np.int64)] = np.log(found["n"].to_numpy(np.float64))
         own = [shares[np.frombuffer(places, "<u4")].sum() for places in scored["rare"]]
         return scored[["id", "n_words"]].assign(log_probability=scored["log_probability"] + own)
 

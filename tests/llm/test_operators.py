@@ -15,7 +15,7 @@ from hourtally.llm.components import connected_components
 from hourtally.llm.exact import PerfectHash, exact_duplicate_groups
 from hourtally.llm.packing import OpenBins, pack_documents
 from hourtally.llm.passages import remove_repeated_passages
-from hourtally.llm.pseudo_likelihood import score_documents
+from hourtally.llm.pseudo_likelihood import FREQUENT, SHARED, score_documents
 from hourtally.llm.quality import fit_on_sample, score_quality
 from hourtally.llm.secret_scan import redact_secrets, secret_report
 from hourtally.llm.simhash import covering_masks, simhash_groups
@@ -160,6 +160,12 @@ def test_repeated_passages_go(spark):
         want[n] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
     data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     assert {r.doc_id: tuple(r)[1:] for r in remove_repeated_passages(data, shards=5).collect()} == want
+    # A second text under an id that has one already, once longer and once shorter than that.
+    more = [(40, "few words"), (50, " ".join(f"new{n}" for n in range(5000)))]
+    both = data.union(spark.createDataFrame(more, data.schema))
+    found = {(r.doc_id, *tuple(r)[1:]) for r in remove_repeated_passages(both, shards=5).collect()}
+    alone = {(n, len(t.split()), 0, hashlib.sha256(t.encode()).hexdigest()) for n, t in more}
+    assert found == {(n, *w) for n, w in want.items()} | alone
     assert sum(w[1] for w in want.values()) > 1000
 
 
@@ -228,13 +234,37 @@ def test_language_scores_prefer_the_learnt_order(spark):
 
 
 def test_every_rare_word_has_its_own_probability(spark):
-    # Made-up words: 4,095 fill the vocabulary, two rarer ones stand in equal surroundings.
-    common = " ".join(f"w{n}" for n in range(4095))
-    rows = [(n, common) for n in range(5)] + [(10, "w1 w2 seldom w3 w4"), (11, "w1 w2 once w3 w4"), (12, "seldom seldom")]
+    # Made-up words: most fill the vocabulary; two rarer ones that share an output stand in equal surroundings.
+    common = " ".join(f"w{n}" for n in range(FREQUENT))
+    seldom, once = [w for w in (f"rare{n}" for n in range(9999)) if zlib.crc32(w.encode()) % SHARED == 5][:2]
+    rows = [(n, common) for n in range(5)] + [(10, f"w1 w2 {seldom} w3 w4"), (11, f"w1 w2 {once} w3 w4"), (12, f"{seldom} {seldom}")]
     scores = {r.doc_id: r.log_probability for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert scores[10] - scores[11] == pytest.approx(np.log(3), abs=1e-4)
 
 
+def test_the_probabilities_of_all_words_at_a_place_sum_to_one(spark):
+    # Texts of one made-up word each: all stand in the same surroundings, and every output has words.
+    words = [f"w{n}" for n in range(14_000)]
+    assert len({zlib.crc32(w.encode()) % SHARED for w in words[FREQUENT:]}) == SHARED
+    texts = [*words, *(w for w in words[:FREQUENT] for _ in range(2))]
+    scores = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id < 14000")
+    assert sum(np.exp(r.log_probability) for r in scores.collect()) == pytest.approx(1, abs=1e-3)
+
+
+def test_rare_words_depend_on_their_surroundings(spark):
+    # Made-up words, too many to be frequent ones; each rare word always stands between the same two.
+    rng = random.Random(3)
+    common = " ".join(f"w{n}" for n in range(FREQUENT))
+    pairs = [("left", "one1 two2"), ("right", "three3 four4")]
+    sides = {"left": "sinister", "right": "dexter"}
+    rows = [(n, common) for n in range(200)]
+    rows += [(1000 + n, " ".join(f"{around} {sides[side]} {around}" for side, around in rng.choices(pairs, k=30))) for n in range(6)]
+    rows += [(1, "one1 two2 sinister one1 two2"), (2, "one1 two2 dexter one1 two2")]
+    table = spark.createDataFrame([(n + 5000 if n < 3 and len(t) > 99 else n, t) for n, t in rows], "doc_id long, text string")
+    scores = {r.doc_id: r.log_probability for r in score_documents(table.coalesce(1)).collect()}
+    assert scores[1] > scores[2] + 0.5
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_vector_groups(spark, block_rows):
     rng = np.random.default_rng(4)
@@ -255,6 +285,13 @@ def test_vector_groups(spark, block_rows):
     assert {r.vec_id: tuple(r)[1:] for r in found} == want and linked.any()
 
 
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.1, 1.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0])]
+    table = spark.createDataFrame([(*r, "x", 5) for r in rows], "vec_id long, embedding array<double>, key string, node int")
+    found = sorted(tuple(r) for r in near_duplicate_vectors(table).collect())
+    assert found == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (3, 1, 3, True)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     operators = (exact_duplicate_groups, simhash_groups, pack_documents, token_matrix, encode_pieces, secret_report, redact_secrets, score_documents,
