@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtally.functions.eventtime import utc_day
+from hourtally.schemas import ROLLUP_KEYS
 
 VERSION = ("stage_path", "file_md5")
 PLAIN_DIGITS = r"^[0-9]+$"
@@ -125,3 +126,29 @@ def surrogate_key_collisions(stage_rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("another_id").alias("another_ids"))
         .where(F.col("rows") >= 2)
     )
+
+
+def rollup_change_feed(stage_rows: DataFrame) -> DataFrame:
+    """What each good version of a staged file changed against the good version before it.
+
+    One row per version and rollup key whose count differs: old_count is NULL for a key
+    the version adds, new_count for one it removes.  A path's first good version adds all
+    its keys.  Each count is told to its own version as new and to the next one as old,
+    so the two meet in one aggregation, without joining versions with each other.
+    """
+    in_order = Window.partitionBy("stage_path").orderBy("file_modified", "file_md5")
+    version = F.struct("file_md5", "file_modified")
+    good = version_quality(stage_rows).where("good").select(*VERSION, version.alias("own"), F.lead(version).over(in_order).alias("next"))
+    count = F.sum(F.coalesce(F.col("event_count").try_cast("bigint"), F.lit(0)))
+    counts = stage_rows.select(*VERSION, *ROLLUP_KEYS, "event_count").join(good, list(VERSION)).groupBy("stage_path", "own", "next", *ROLLUP_KEYS).agg(count.alias("count"))
+    nothing = F.lit(None).cast("bigint")
+    told = F.array(F.struct(F.col("own").alias("version"), nothing.alias("old"), F.col("count").alias("new")),
+                   F.struct(F.col("next").alias("version"), F.col("count").alias("old"), nothing.alias("new")))
+    sides = counts.select("stage_path", *ROLLUP_KEYS, F.inline(told)).where("version is not null")
+    both = sides.groupBy("stage_path", "version", *ROLLUP_KEYS).agg(F.max("old").alias("old_count"), F.max("new").alias("new_count"))
+    return both.where(~F.col("old_count").eqNullSafe(F.col("new_count"))).select("stage_path", "version.*", *ROLLUP_KEYS, "old_count", "new_count")
+
+
+def refused_versions(stage_rows: DataFrame) -> DataFrame:
+    """The versions that no load takes, with the first event_count that is no whole number."""
+    return version_quality(stage_rows).where(~F.col("good")).select(*VERSION, "file_modified", "rows", "bad_counts", "first_bad_value")

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourtally.operators import events as ev
-from hourtally.operators import ledger, monitoring, quality, run_history, scheduling, sessions
+from hourtally.operators import audience, ledger, monitoring, quality, run_history, scheduling, sessions
 from hourtally.operators.rollup import daily_activity_totals, filter_slice, hourly_activity_counts, rollup_rows
 from hourtally.plans.hourly import backfill_slices as _backfill
 from hourtally.plans.hourly import run_hourly_job as _run_hourly_job
 from hourtally.plans.hourly import slice_table_rows, slices_frame
 from hourtally.plans.erasure import erase_identifiers as _erase
+from hourtally.plans.funnel import conversion_funnel as _funnel
 from hourtally.plans.ingest import day_list, ingest_events as _ingest
 from hourtally.plans.ingest import deduplicate_event_lake as _deduplicate
 from hourtally.plans.ingest import salvage_failed_units as _salvage
@@ -196,6 +197,21 @@ def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.activity_sessions(lake_rows(spark, folder))
 
 
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions view a page, then fill a cart, then buy, per origin and day."""
+    return _funnel(spark, lake_rows(spark, folder))
+
+
+def rolling_active_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active identifiers of each origin, for every day."""
+    return audience.rolling_active_identifiers(lake_rows(spark, folder), _origins(spark, folder), DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
+
+
+def identifier_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a week's new identifiers are active in each later week."""
+    return audience.identifier_retention(lake_rows(spark, folder), DEFAULT_LAST_DAY)
+
+
 def direct_json_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rollup computed straight from the event lines, no lake written."""
     return rollup_rows(lake_rows(spark, folder))
@@ -370,6 +386,14 @@ def double_loaded_slices(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.double_loaded_slices(_stage_rows(spark, folder), _history(spark, folder))
 
 
+def rollup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrections that each re-exported rollup file brings; refused files are listed beside them."""
+    out = scratch_path(spark, "change-feed")
+    ledger.refused_versions(_stage_rows(spark, folder)).write.parquet(f"{out}/refused")
+    ledger.rollup_change_feed(_stage_rows(spark, folder)).write.parquet(f"{out}/changes")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.surrogate_key_collisions(_stage_rows(spark, folder))
 

@@ -594,9 +594,9 @@ WHERE copy = 1 AND occurred_at_date_utc BETWEEN '2024-01-01' AND '2024-03-31'
 
 ERASED_LAKE_SQL = PARSED_LINES_CTE + "SELECT * FROM lake WHERE a_unique_identifier IS DISTINCT FROM 7000001"
 
-ACTIVITY_SESSIONS_SQL = PARSED_LINES_CTE + """
+_SESSIONS_CTE = PARSED_LINES_CTE + """
 , gaps AS (
-    SELECT event_origin, a_unique_identifier, occurred_at,
+    SELECT event_origin, a_unique_identifier, event_type, occurred_at,
            occurred_at - lag(occurred_at) OVER who > INTERVAL 30 MINUTE AS starts
     FROM lake WHERE a_unique_identifier IS NOT NULL
     WINDOW who AS (PARTITION BY event_origin, a_unique_identifier ORDER BY occurred_at)
@@ -606,11 +606,72 @@ numbered AS (
                                              RANGE UNBOUNDED PRECEDING) AS session
     FROM gaps
 )
+"""
+
+ACTIVITY_SESSIONS_SQL = _SESSIONS_CTE + """
 SELECT event_origin, a_unique_identifier, min(occurred_at) AS session_start, max(occurred_at) AS session_end,
        count(*) AS events
 FROM numbered GROUP BY event_origin, a_unique_identifier, session
 """
 
+CONVERSION_FUNNEL_SQL = _SESSIONS_CTE + """
+, viewed AS (
+    SELECT event_origin, a_unique_identifier, session, strftime(min(occurred_at), '%Y-%m-%d') AS session_day,
+           min(occurred_at) FILTER (event_type = 'page_view') AS at
+    FROM numbered GROUP BY ALL
+),
+filled AS (
+    SELECT v.event_origin, v.a_unique_identifier, v.session, min(n.occurred_at) AS at
+    FROM viewed v JOIN numbered n USING (event_origin, a_unique_identifier, session)
+    WHERE n.event_type = 'add_to_cart' AND n.occurred_at > v.at GROUP BY ALL
+),
+bought AS (
+    SELECT DISTINCT f.event_origin, f.a_unique_identifier, f.session
+    FROM filled f JOIN numbered n USING (event_origin, a_unique_identifier, session)
+    WHERE n.event_type = 'purchase' AND n.occurred_at > f.at
+),
+days AS (
+    SELECT v.event_origin, v.session_day, count(*) AS n, count(v.at) AS one, count(f.session) AS two, count(b.session) AS three
+    FROM viewed v LEFT JOIN filled f USING (event_origin, a_unique_identifier, session)
+    LEFT JOIN bought b USING (event_origin, a_unique_identifier, session)
+    GROUP BY ALL
+)
+SELECT event_origin, session_day, 1 AS step, 'page_view' AS event_type, one AS sessions, one / n AS share FROM days
+UNION ALL SELECT event_origin, session_day, 2, 'add_to_cart', two, two / n FROM days
+UNION ALL SELECT event_origin, session_day, 3, 'purchase', three, three / n FROM days
+"""
+
+ROLLING_ACTIVE_IDENTIFIERS_SQL = PARSED_LINES_CTE + """
+, days AS (
+    SELECT origin AS event_origin, CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+    FROM data_origins
+),
+seen AS (
+    SELECT DISTINCT event_origin, a_unique_identifier AS id, CAST(occurred_at_date_utc AS DATE) AS active_day
+    FROM lake WHERE a_unique_identifier IS NOT NULL
+)
+SELECT d.event_origin, strftime(d.day, '%Y-%m-%d') AS activity_date,
+       count(DISTINCT id) FILTER (active_day = d.day) AS active_1d,
+       count(DISTINCT id) FILTER (active_day > d.day - 7) AS active_7d, count(DISTINCT id) AS active_30d
+FROM days d LEFT JOIN seen s ON s.event_origin = d.event_origin AND active_day BETWEEN d.day - 29 AND d.day
+GROUP BY ALL
+"""
+
+IDENTIFIER_RETENTION_SQL = PARSED_LINES_CTE + """
+, seen AS (
+    SELECT DISTINCT event_origin, a_unique_identifier AS id, CAST(date_trunc('week', occurred_at) AS DATE) AS week
+    FROM lake WHERE a_unique_identifier IS NOT NULL
+),
+firsts AS (SELECT event_origin, id, min(week) AS cohort FROM seen GROUP BY ALL),
+cohorts AS (SELECT event_origin, cohort, count(*) AS cohort_size FROM firsts GROUP BY ALL),
+weeks AS (SELECT *, unnest(range(0, 14)) AS later FROM cohorts),
+active AS (SELECT event_origin, cohort, week, count(*) AS n FROM seen JOIN firsts USING (event_origin, id) GROUP BY ALL)
+SELECT w.event_origin, strftime(w.cohort, '%Y-%m-%d') AS cohort_week, CAST(later AS INTEGER) AS weeks_later, cohort_size,
+       coalesce(n, 0) AS active, coalesce(n, 0) / cohort_size AS retention
+FROM weeks w LEFT JOIN active a ON a.event_origin = w.event_origin AND a.cohort = w.cohort AND a.week = w.cohort + 7 * CAST(later AS INTEGER)
+WHERE w.cohort + 7 * CAST(later AS INTEGER) <= DATE '2024-03-25'
+"""
+
 HOURLY_RUN_INPUTS_SQL = """
 WITH runs AS (
     SELECT DISTINCT run_id, partition_key, data_origin, start_time,
@@ -646,3 +707,29 @@ SELECT event_origin, folder_day, CAST(row_number() OVER unit AS INTEGER) AS run_
 FROM runs LEFT JOIN decided USING (run_id)
 WINDOW unit AS (PARTITION BY event_origin, folder_day ORDER BY started_at, run_id)
 """
+
+ROLLUP_CHANGE_FEED_SQL = """
+WITH versions AS (
+    SELECT stage_path, file_md5, max(file_modified) AS file_modified
+    FROM rollup_stage_rows GROUP BY ALL
+    HAVING bool_and(event_count IS NULL OR regexp_full_match(event_count, '[0-9]+'))
+),
+good AS (
+    SELECT *, lag(file_md5) OVER (PARTITION BY stage_path ORDER BY file_modified, file_md5) AS before FROM versions
+),
+counts AS (
+    SELECT stage_path, file_md5, occurred_at_date_utc, occurred_at_hour_utc, a_unique_identifier, another_id, event_type, event_origin,
+           to_json([occurred_at_date_utc, occurred_at_hour_utc, a_unique_identifier, another_id, event_type, event_origin]) AS key,
+           CAST(sum(coalesce(try_cast(event_count AS BIGINT), 0)) AS BIGINT) AS n
+    FROM rollup_stage_rows GROUP BY ALL
+),
+keys AS (
+    SELECT DISTINCT g.*, c.* EXCLUDE (stage_path, file_md5, n)
+    FROM good g JOIN counts c ON c.stage_path = g.stage_path AND (c.file_md5 = g.file_md5 OR c.file_md5 = g.before)
+)
+SELECT k.stage_path, k.file_md5, k.file_modified, k.occurred_at_date_utc, k.occurred_at_hour_utc, k.a_unique_identifier, k.another_id,
+       k.event_type, k.event_origin, o.n AS old_count, w.n AS new_count
+FROM keys k LEFT JOIN counts o ON o.stage_path = k.stage_path AND o.file_md5 = k.before AND o.key = k.key
+LEFT JOIN counts w ON w.stage_path = k.stage_path AND w.file_md5 = k.file_md5 AND w.key = k.key
+WHERE o.n IS DISTINCT FROM w.n
+"""

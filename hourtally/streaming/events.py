@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourtally.functions.eventtime import utc_day, utc_hour
-from hourtally.operators.events import event_file_lines
+from hourtally.operators.events import UNIT, event_file_lines
 from hourtally.operators.rollup import rollup_rows
 from hourtally.schemas import LAKE_COLUMNS, LAKE_PARTITIONS, LAKE_SCHEMA
 from hourtally.sinks.stage import export_rollup
@@ -37,7 +37,7 @@ STREAM_LAKE_SCHEMA = T.StructType(
     + [T.StructField(BATCH, T.StringType())]
 )
 QUARANTINE_SCHEMA = "object_key string, line_no int, event_origin string, reason string, body string"
-REJECTED_SCHEMA = "object_key string, event_origin string, lines bigint, invalid_lines bigint, first_reason string"
+REJECTED_SCHEMA = "object_key string, event_origin string, folder_day string, lines bigint, invalid_lines bigint, first_bad_line int, reason string"
 
 
 @dataclass
@@ -94,11 +94,10 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
     lines = number_lines(batch, landing_root)
     parsed = parse_lines(event_file_lines(lines, origins)).cache()
     try:
-        per_file = parsed.groupBy("object_key", "event_origin").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count("reason").alias("invalid_lines"),
-            F.min("reason").alias("first_reason"),
-        )
+        first = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
+        per_file = parsed.groupBy("object_key", *UNIT).agg(
+            F.count(F.lit(1)).alias("lines"), F.count("reason").alias("invalid_lines"), first.alias("first")
+        ).select("object_key", *UNIT, "lines", "invalid_lines", F.col("first.line_no").alias("first_bad_line"), "first.reason")
         rejected = per_file.where(F.col("invalid_lines") > 0)
         if targets.rejected_root:
             _append_new(rejected, targets.rejected_root, ["object_key"])
@@ -157,6 +156,13 @@ def read_stream_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     return spark.read.schema(STREAM_LAKE_SCHEMA).parquet(lake_root).select(*LAKE_COLUMNS)
 
 
+def read_rejected_files(spark: SparkSession, rejected_root: str) -> DataFrame:
+    """The files that a stream rejected whole, each with its counts and its first invalid line and that line's fault."""
+    if not path_exists(spark, rejected_root):
+        return spark.createDataFrame([], REJECTED_SCHEMA)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_root)
+
+
 def run_event_stream(spark: SparkSession, landing_root: str, origins: DataFrame, checkpoint: str,
                      targets: StreamTargets, available_now: bool = True, max_files_per_trigger: int | None = None,
                      processing_time: str | None = None):

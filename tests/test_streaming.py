@@ -7,6 +7,7 @@ from hourtally.streaming.events import (
     StreamTargets,
     hourly_counts_stream,
     process_event_batch,
+    read_rejected_files,
     read_stream_lake,
     run_event_stream,
 )
@@ -35,16 +36,16 @@ def test_stream_restarts_reject_bad_files_and_quarantine(spark, workdir):
 
     # Next wave: a good file and a made-up broken upload, which is rejected whole.
     write_lines(landing, f"{FOLDER}/b.json.gz", FILE_B)
-    write_lines(landing, f"{FOLDER}/c.json.gz", [FILE_B[0], "{oops"])
+    write_lines(landing, f"{FOLDER}/c.json.gz", [FILE_B[0], "{oops", '{"a_unique_identifier":"x"}'])
     run_event_stream(spark, landing, origins, checkpoint, targets)
     lake = read_stream_lake(spark, targets.lake_root)
     assert lake.count() == 8
     assert lake.where(F.col("occurred_at_hour_utc") == "2024-01-01 10:00:00").count() == 6
 
-    rejected = spark.read.parquet(targets.rejected_root).collect()
-    assert [(r.object_key, r.invalid_lines, r.first_reason) for r in rejected] == [(f"{FOLDER}/c.json.gz", 1, "not_json")]
+    rejected = read_rejected_files(spark, targets.rejected_root).collect()
+    assert [tuple(r) for r in rejected] == [(f"{FOLDER}/c.json.gz", "prod-app", FOLDER[-10:], 3, 2, 2, "not_json")]
     quarantine = spark.read.parquet(targets.quarantine_root).collect()
-    assert [(r.line_no, r.reason, r.body) for r in quarantine] == [(2, "not_json", "{oops")]
+    assert sorted((r.line_no, r.reason) for r in quarantine) == [(2, "not_json"), (3, "bad_id")]
 
     # The rollup of touched slices was recomputed: hour 10 now counts the second file too.
     roll = spark.read.parquet(targets.rollup_stage_root)
