@@ -58,7 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document piece in training sequences of 4096 tokens."""
+    """Every document piece with its tokens and its place in training sequences of 4096 tokens."""
     return pack_documents(docs)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourtally.llm.word_tokens import word_tokenizer
 
-PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECE_SCHEMA = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 class OpenBins:
@@ -57,8 +56,10 @@ class OpenBins:
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text: str = "text",
                    capacity: int = 4096, end_id: int = 1, open_bins: int = 4096) -> DataFrame:
-    """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row per piece: id, piece, start, length, ids, sequence_id, offset.
 
+    ``ids`` are the piece's tokens as little-endian unsigned 32-bit numbers; a sequence is
+    the ``ids`` of its pieces in the order of their offsets.
     A document's tokens are those of its whole text (null: none) and ``end_id``.  Only
     documents longer than ``capacity`` are cut, into pieces of that length and a rest.
     Each task packs what it reads, longest pieces of a batch first, and numbers its
@@ -76,13 +77,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    pieces.append((doc, n, at // 4, len(part) // 4, zlib.crc32(part)))
+                    pieces.append((doc, n, at // 4, len(part) // 4, part))
             pieces.sort(key=lambda p: -p[3])
             rows = []
             for piece in pieces:
                 bin_, offset = bins.place(piece[3])
                 rows.append((*piece, first + bin_, offset))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

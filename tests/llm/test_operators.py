@@ -89,9 +89,9 @@ def test_packing_keeps_every_token(docs):
     want = set()
     for n, t in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
-        want |= {(n, i, i * 64, len(p), zlib.crc32(p.tobytes())) for i, p in enumerate(np.split(ids, range(64, len(ids), 64)))}
+        want |= {(n, i, i * 64, len(p), p.tobytes()) for i, p in enumerate(np.split(ids, range(64, len(ids), 64)))}
     rows = pack_documents(docs, f"{FOLDER}/word_bpe_49k.json", capacity=64).collect()
-    assert {tuple(r)[:5] for r in rows} == want and len(rows) == len(want)
+    assert {(*tuple(r)[:4], bytes(r.ids)) for r in rows} == want and len(rows) == len(want)
     places = defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.length))

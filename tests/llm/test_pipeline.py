@@ -24,6 +24,7 @@ def test_stages_keep_columns_and_drop_copies(spark, data_dir, workdir):
 def test_run_packs_what_is_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").isEmpty() and not packed.isEmpty()
+    assert packed.where("ids is null or length(ids) <> 4 * length").isEmpty()
 
 
 def test_repeated_ids_lose_copies_only(spark):
