@@ -12,6 +12,8 @@ from hourtally.functions import (
 )
 from hourtally.functions.payload import invalid_reason, json_payload, parse_body
 from hourtally.functions.keys import folder_day, partition_key_instant
+from hourtally.schemas import LINES_SCHEMA
+from hourtally.sources.lines import parse_lines
 
 
 def _rows(spark, data, schema):
@@ -156,3 +158,16 @@ def test_slice_paths(spark):
     got = df.select(slice_paths("stage/", "h", "o").alias("p")).first().p
     assert got.export_path == "stage/aggregates/rollups/2024-01-01-11:00/prod-app.parquet"
     assert got.input_prefix == "some-partition/prod-app/2024-01-01/"
+
+
+def test_filters_do_not_parse_a_line_again(spark):
+    lines = spark.createDataFrame([("k", 1, '{"a_unique_identifier": 1, "occurred_at": "2024-01-01T00:00:00Z"}')], LINES_SCHEMA)
+    good = parse_lines(lines, payload=False).where("reason is null and occurred_at is not null and a_unique_identifier = 1")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert good.count() == 1
+
+
+def test_event_time_offsets_and_long_fractions(spark):
+    texts = ["2024-01-02 03:04:05.123456789012", "2024-01-02T03:04:05.1234567Z", "2024-01-02T08:34:05.123456999+05:30", "2024-01-01T22:04:05.1234569-05:00"]
+    micros = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(parse_event_time("t")))
+    assert {r[0] for r in micros.collect()} == {1_704_164_645_123_456}
