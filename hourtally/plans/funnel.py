@@ -25,6 +25,8 @@ def conversion_funnel(spark: SparkSession, lake: DataFrame, steps: Sequence[str]
     cell.  Only the steps' own events, each time once, are kept for the search.
     """
     work = scratch_path(spark, "funnel")
+    lake.select(*WHO, "event_type", "occurred_at").write.parquet(f"{work}/events")  # read twice below
+    lake = spark.read.parquet(f"{work}/events")
     whole = Window.partitionBy(*WHO, "session")
     session_cells(lake, silence_minutes).select(*WHO, "cell", F.min("first").over(whole).alias("session_start")).write.parquet(f"{work}/cells")
     cells = spark.read.parquet(f"{work}/cells")
