@@ -92,7 +92,9 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
     """Validate one micro-batch of event files and write it to the configured targets."""
     spark = batch.sparkSession
     lines = number_lines(batch, landing_root)
-    parsed = parse_lines(event_file_lines(lines, origins)).cache()
+    # Only the lake needs the events' payloads, and only broken lines are kept as text.
+    parsed = parse_lines(event_file_lines(lines, origins), payload=targets.lake_root is not None)
+    parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).cache()
     try:
         first = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
         per_file = parsed.groupBy("object_key", *UNIT).agg(
