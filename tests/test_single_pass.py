@@ -2,6 +2,7 @@
 
 import os
 
+from hourtally.operators.monitoring import top_identifiers_daily
 from hourtally.schemas import LAKE_SCHEMA, LINES_SCHEMA
 from hourtally.sources.lines import parse_lines
 
@@ -22,3 +23,9 @@ def _stored_lake(spark, workdir, ids):
 def test_one_json_pass_checks_a_line(spark):
     plan = _plan(parse_lines(spark.createDataFrame([("k", 1, "{}")], LINES_SCHEMA), payload=False))
     assert plan.count("from_json(") == 1 and "json_array_length(" not in plan
+
+
+def test_top_identifiers_read_the_lake_once(spark, workdir):
+    top = top_identifiers_daily(_stored_lake(spark, workdir, [None, None, None, 5, 5, 6, 7]), k=2)
+    assert _plan(top).count("Relation [") == 1
+    assert {(r.rank, r.a_unique_identifier, r.events, r.share) for r in top.collect()} == {(1, 5, 2, 2 / 7), (2, 6, 1, 1 / 7)}
