@@ -2,7 +2,8 @@
 
 import os
 
-from hourtally.operators.monitoring import top_identifiers_daily
+from hourtally.operators.monitoring import event_volume_forecast, top_identifiers_daily
+from hourtally.plans import queries as q
 from hourtally.schemas import LAKE_SCHEMA, LINES_SCHEMA
 from hourtally.sources.lines import parse_lines
 
@@ -29,3 +30,9 @@ def test_top_identifiers_read_the_lake_once(spark, workdir):
     top = top_identifiers_daily(_stored_lake(spark, workdir, [None, None, None, 5, 5, 6, 7]), k=2)
     assert _plan(top).count("Relation [") == 1
     assert {(r.rank, r.a_unique_identifier, r.events, r.share) for r in top.collect()} == {(1, 5, 2, 2 / 7), (2, 6, 1, 1 / 7)}
+
+
+def test_forecast_computes_the_rollup_once(spark, workdir):
+    rollup = q.hourly_activity_counts(_stored_lake(spark, workdir, [1, 1, 2]))
+    forecast = event_volume_forecast(rollup)
+    assert forecast.count() == 1 and not [f for f in forecast.inputFiles() if workdir in f]
