@@ -271,8 +271,9 @@ def stage_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Export the rollup twice into one stage; the second export replaces the first."""
-    roll = rollup_rows(lake_rows(spark, folder))
-    stage = scratch_path(spark, "stage")
+    stage, kept = scratch_path(spark, "stage"), scratch_path(spark, "rollup")
+    rollup_rows(lake_rows(spark, folder)).write.parquet(kept)  # computed once for both exports
+    roll = spark.read.parquet(kept)
     _export(spark, roll, stage)
     _export(spark, roll, stage)
     return spark.read.parquet(stage).select(*ROLLUP_COLUMNS, F.col("_metadata.file_path").alias("stage_file"))

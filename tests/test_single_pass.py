@@ -36,3 +36,12 @@ def test_forecast_computes_the_rollup_once(spark, workdir):
     rollup = q.hourly_activity_counts(_stored_lake(spark, workdir, [1, 1, 2]))
     forecast = event_volume_forecast(rollup)
     assert forecast.count() == 1 and not [f for f in forecast.inputFiles() if workdir in f]
+
+
+def test_both_exports_share_one_rollup(spark, workdir, monkeypatch):
+    lake, exported = _stored_lake(spark, workdir, [1, 1, 2]), []
+    export = q._export
+    monkeypatch.setattr(q, "lake_rows", lambda *_: lake)
+    monkeypatch.setattr(q, "_export", lambda s, rows, root: exported.append(rows) or export(s, rows, root))
+    assert q.export_rollup(spark, workdir).count() == 2
+    assert len(exported) == 2 and not [f for rows in exported for f in rows.inputFiles() if f"{workdir}/rows" in f]
