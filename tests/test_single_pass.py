@@ -4,9 +4,13 @@ import os
 
 from hourtally.operators.monitoring import event_volume_forecast, top_identifiers_daily
 from hourtally.plans import queries as q
+from hourtally.plans.ingest import ingest_events
 from hourtally.schemas import LAKE_SCHEMA, LINES_SCHEMA
+from hourtally.sources.lake import read_event_lake
 from hourtally.sources.lines import parse_lines
+from hourtally.sources.listing import origins_frame
 
+from tests.golden import FILE_A, FOLDER
 from tests.test_lake_writes import _row
 
 
@@ -45,3 +49,13 @@ def test_both_exports_share_one_rollup(spark, workdir, monkeypatch):
     monkeypatch.setattr(q, "_export", lambda s, rows, root: exported.append(rows) or export(s, rows, root))
     assert q.export_rollup(spark, workdir).count() == 2
     assert len(exported) == 2 and not [f for rows in exported for f in rows.inputFiles() if f"{workdir}/rows" in f]
+
+
+def test_ingest_takes_known_failed_units(spark, workdir):
+    lines = spark.createDataFrame([(f"{FOLDER}/a.json.gz", n, body) for n, body in enumerate(FILE_A, 1)], LINES_SCHEMA)
+    listing = spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp")
+    failed = spark.createDataFrame([("prod-app", "2024-01-01")], "event_origin string, folder_day string")
+    for name, known, rows in (("all", None, 5), ("none", failed, 0)):
+        root = os.path.join(workdir, name)
+        ingest_events(spark, lines, listing, origins_frame(spark), root, "2024-01-01", "2024-01-01", failed=known)
+        assert read_event_lake(spark, root).count() == rows
