@@ -304,7 +304,8 @@ def load_events_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_raw_load_report(spark: SparkSession, folder: str, first_load_until: str = "2024-02-29") -> DataFrame:
     """Load a growing lake into events_raw twice; what the second load did with every lake file."""
-    rows = ev.ingest_rows(_lines(spark, folder), _origins(spark, folder), DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
+    rows = ev.ingest_rows(_lines(spark, folder), _origins(spark, folder), DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY,
+                          failed=_failed_units(spark, folder))
     root = scratch_path(spark, "lake")
     table, location, ledger_root = _raw_table(spark)
     early = F.col("occurred_at_date_utc") <= first_load_until
