@@ -3,7 +3,7 @@
 The file source hands each new file to exactly one micro-batch (progress is in
 the checkpoint; a path seen once is never read again, even if rewritten).  Each
 micro-batch is a static DataFrame in ``foreachBatch``, where a file's lines are
-numbered, validated, and accepted or rejected whole.
+validated, and accepted or rejected whole.
 
 Replaying a micro-batch after a failure must neither duplicate nor lose rows.
 Each batch has its own folder in every lake partition, named after the files
@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,18 +62,16 @@ def event_file_stream(spark: SparkSession, landing_root: str, max_files_per_trig
     )
 
 
-def number_lines(batch: DataFrame, landing_root: str) -> DataFrame:
-    """(object_key, line_no, body) of one micro-batch; a file is read in order by one task."""
+def placed_lines(batch: DataFrame, landing_root: str) -> DataFrame:
+    """(object_key, position, body) of one micro-batch.
+
+    A gzipped file is read in order by one task, so the positions of its lines
+    follow each other, and a line's number is its distance from the file's first.
+    """
     root = landing_root.rstrip("/").split(":", 1)[-1]
     path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
     key = F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "")
-    w = Window.partitionBy("object_key").orderBy("_pos")
-    return (
-        batch.withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("object_key", key)
-        .withColumn("line_no", F.row_number().over(w).cast("int"))
-        .select("object_key", "line_no", "body")
-    )
+    return batch.select(key.alias("object_key"), F.monotonically_increasing_id().alias("position"), "body")
 
 
 def _append_new(df: DataFrame, root: str, key_cols: list[str], partition_cols: list[str] | None = None) -> None:
@@ -91,21 +89,28 @@ def _append_new(df: DataFrame, root: str, key_cols: list[str], partition_cols: l
 def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str, targets: StreamTargets) -> None:
     """Validate one micro-batch of event files and write it to the configured targets."""
     spark = batch.sparkSession
-    lines = number_lines(batch, landing_root)
+    lines = placed_lines(batch, landing_root)
     # Only the lake needs the events' payloads, and only broken lines are kept as text.
     parsed = parse_lines(event_file_lines(lines, origins), payload=targets.lake_root is not None)
     parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).cache()
     try:
-        first = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
+        first = F.min(F.when(F.col("reason").isNotNull(), F.struct("position", "reason")))
         per_file = parsed.groupBy("object_key", *UNIT).agg(
-            F.count(F.lit(1)).alias("lines"), F.count("reason").alias("invalid_lines"), first.alias("first")
-        ).select("object_key", *UNIT, "lines", "invalid_lines", F.col("first.line_no").alias("first_bad_line"), "first.reason")
-        rejected = per_file.where(F.col("invalid_lines") > 0)
+            F.count(F.lit(1)).alias("lines"), F.count("reason").alias("invalid_lines"), first.alias("first"),
+            F.min("position").alias("start"),
+        )
+        line_no = (F.col("position") - F.col("start") + 1).cast("int")
+        refused = per_file.where(F.col("invalid_lines") > 0).select(
+            "object_key", *UNIT, "lines", "invalid_lines", "start", "first.position", "first.reason"
+        )
+        rejected = refused.select(
+            "object_key", *UNIT, "lines", "invalid_lines", line_no.alias("first_bad_line"), "reason"
+        )
         if targets.rejected_root:
             _append_new(rejected, targets.rejected_root, ["object_key"])
         if targets.quarantine_root:
-            bad = parsed.where(F.col("reason").isNotNull()).select(
-                "object_key", "line_no", "event_origin", "reason", "body"
+            bad = parsed.where(F.col("reason").isNotNull()).join(refused.select("object_key", "start"), "object_key").select(
+                "object_key", line_no.alias("line_no"), "event_origin", "reason", "body"
             )
             _append_new(bad, targets.quarantine_root, ["object_key", "line_no"])
         if targets.lake_root is None:
@@ -120,7 +125,7 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
             .withColumn(SOURCE_FILE, F.col("object_key"))
             .withColumn(BATCH, F.lit(files))
             .select(*[f.name for f in STREAM_LAKE_SCHEMA.fields])
-        ).cache()
+        )
         touched = [r.asDict() for r in rows.select(*LAKE_PARTITIONS).distinct().collect()]
         if touched:
             days = sorted({t["occurred_at_date_utc"] for t in touched})
@@ -146,7 +151,6 @@ def process_event_batch(batch: DataFrame, origins: DataFrame, landing_root: str,
                 lake = read_stream_lake(spark, targets.lake_root).where(F.col("occurred_at_date_utc").isin(days))
                 lake = lake.join(F.broadcast(slices), ["occurred_at_hour_utc", "event_origin"], "left_semi")
                 export_rollup(spark, rollup_rows(lake), targets.rollup_stage_root, slices=slices)
-        rows.unpersist()
     finally:
         parsed.unpersist()
 

@@ -9,6 +9,7 @@ from hourtally.schemas import LAKE_SCHEMA, LINES_SCHEMA
 from hourtally.sources.lake import read_event_lake
 from hourtally.sources.lines import parse_lines
 from hourtally.sources.listing import origins_frame
+from hourtally.streaming.events import placed_lines
 
 from tests.golden import FILE_A, FOLDER
 from tests.test_lake_writes import _row
@@ -59,3 +60,9 @@ def test_ingest_takes_known_failed_units(spark, workdir):
         root = os.path.join(workdir, name)
         ingest_events(spark, lines, listing, origins_frame(spark), root, "2024-01-01", "2024-01-01", failed=known)
         assert read_event_lake(spark, root).count() == rows
+
+
+def test_stream_places_lines_without_a_shuffle(spark):
+    batch = spark.createDataFrame([("{}", f"file:/in/{FOLDER}/a.json.gz")], "body string, file_path string")
+    lines = placed_lines(batch, "/in")
+    assert "Window" not in _plan(lines) and lines.first().object_key == f"{FOLDER}/a.json.gz"
