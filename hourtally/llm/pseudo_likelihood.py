@@ -58,7 +58,7 @@ def new_network(seed: int = 7) -> dict[str, np.ndarray]:
 def _softmax(logits: np.ndarray) -> np.ndarray:
     logits -= logits.max()
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True) + np.float32(1e-30)
+    logits /= logits @ np.ones((CLASSES, 1), np.float32) + np.float32(1e-30)
     return logits
 
 
@@ -66,42 +66,54 @@ class Predictions:
     """The network's answers for some places of a stream of word numbers.
 
     Word w is word w // 64 of class w % 64, so that a probability takes two short softmaxes.
+    The places are held in the order of their words' classes, so that each class is one slice.
     """
 
     def __init__(self, net: dict[str, np.ndarray], words: np.ndarray, places: np.ndarray):
-        self.net, self.around = net, [words[places + o] for o in OFFSETS]
-        hidden = sum(table[w] for table, w in zip(net["context"], self.around, strict=True))
-        self.hidden = np.hstack([np.tanh(hidden), np.ones((len(places), 1), np.float32)])
-        self.kind, self.inner = words[places] % CLASSES, words[places] // CLASSES
+        kind = (words[places] % CLASSES).astype(np.uint8)
+        self.order = np.argsort(kind, kind="stable")
+        places, self.kind, self.rows = places[self.order], kind[self.order], np.arange(len(places))
+        self.net, self.around, self.inner = net, [words[places + o] for o in OFFSETS], words[places] // CLASSES
+        self.hidden = np.ones((len(places), WIDTH + 1), np.float32)
+        np.tanh(sum(table.take(w, axis=0) for table, w in zip(net["context"], self.around, strict=True)), out=self.hidden[:, :WIDTH])
         self.p_class = _softmax(self.hidden @ net["to_class"])
-        self.order = np.argsort(self.kind, kind="stable")
-        cuts = np.searchsorted(self.kind[self.order], np.arange(CLASSES + 1))
-        self.groups = [(c, self.order[i:j]) for c, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if i < j]
-        self.p_inner = [_softmax(self.hidden[rows] @ net["to_word"][c]) for c, rows in self.groups]
+        cuts = np.searchsorted(self.kind, np.arange(CLASSES + 1)).tolist()
+        self.groups = [(c, slice(i, j)) for c, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if i < j]
+        self.p_inner = np.empty((len(places), CLASSES), np.float32)
+        for c, own in self.groups:
+            np.matmul(self.hidden[own], net["to_word"][c], out=self.p_inner[own])
+        _softmax(self.p_inner)
 
     def log_probability(self) -> np.ndarray:
-        total = np.log(self.p_class[np.arange(len(self.kind)), self.kind] + 1e-12)
-        for (_, rows), p in zip(self.groups, self.p_inner, strict=True):
-            total[rows] += np.log(p[np.arange(len(rows)), self.inner[rows]] + 1e-12)
+        total = np.empty(len(self.rows), np.float32)
+        total[self.order] = np.log(self.p_class[self.rows, self.kind] + 1e-12) + np.log(self.p_inner[self.rows, self.inner] + 1e-12)
         return total
 
     def learn(self, seen: dict[str, np.ndarray], rate: float) -> None:
         """One step of Adagrad; ``seen`` keeps the squared gradients."""
-        n = len(self.kind)
-        self.p_class[np.arange(n), self.kind] -= 1
+        n = len(self.rows)
+        self.p_class[self.rows, self.kind] -= 1
+        self.p_inner[self.rows, self.inner] -= 1
         back = self.p_class @ self.net["to_class"].T
         _adagrad(self.net["to_class"], seen["to_class"], self.hidden.T @ self.p_class / n, rate)
-        for (c, rows), p in zip(self.groups, self.p_inner, strict=True):
-            p[np.arange(len(rows)), self.inner[rows]] -= 1
-            back[rows] += p @ self.net["to_word"][c].T
-            _adagrad(self.net["to_word"][c], seen["to_word"][c], self.hidden[rows].T @ p / n, rate)
-        back = (back * (1 - self.hidden**2))[:, :WIDTH] / n
+        to_word = np.zeros_like(self.net["to_word"])
+        for c, own in self.groups:
+            back[own] += self.p_inner[own] @ self.net["to_word"][c].T
+            np.matmul(self.hidden[own].T, self.p_inner[own], out=to_word[c])
+        _adagrad(self.net["to_word"], seen["to_word"], to_word / n, rate)
+        back = (back * (1 - self.hidden**2)).T[:WIDTH].astype(np.float64, order="C") / n
         for table, squares, words in zip(self.net["context"], seen["context"], self.around, strict=True):
-            order = np.argsort(words, kind="stable")
-            own, starts = np.unique(words[order], return_index=True)
-            gradient = np.add.reduceat(back[order], starts)
-            squares[own] += gradient**2
-            table[own] -= rate * gradient / np.sqrt(squares[own] + 1e-10)
+            own, gradient = _sums(words, back)
+            squares[own] = total = squares[own] + gradient**2
+            table[own] -= rate * gradient / np.sqrt(total + 1e-10)
+
+
+def _sums(words: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and for each one the sums of its places in every column."""
+    present = np.zeros(VOCABULARY + 1, bool)
+    present[words] = True
+    own, at = np.flatnonzero(present), (np.cumsum(present) - 1)[words]
+    return own, np.array([np.bincount(at, column) for column in columns], np.float32).T.copy()
 
 
 def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:

@@ -15,7 +15,7 @@ from hourtally.llm.components import connected_components
 from hourtally.llm.exact import PerfectHash, exact_duplicate_groups
 from hourtally.llm.packing import OpenBins, pack_documents
 from hourtally.llm.passages import remove_repeated_passages
-from hourtally.llm.pseudo_likelihood import FREQUENT, SHARED, score_documents
+from hourtally.llm.pseudo_likelihood import EDGE, FREQUENT, SHARED, Predictions, new_network, score_documents
 from hourtally.llm.quality import fit_on_sample, score_quality
 from hourtally.llm.secret_scan import redact_secrets, secret_report
 from hourtally.llm.simhash import covering_masks, simhash_groups
@@ -233,6 +233,13 @@ def test_language_scores_prefer_the_learnt_order(spark):
     assert (scores[900].n_words, scores[900].log_probability, scores[900].mean_log_probability) == (0, 0, None)
 
 
+def test_places_scored_together_keep_their_order():
+    words = np.concatenate([[EDGE, EDGE], np.random.default_rng(5).integers(0, EDGE, 50), [EDGE, EDGE]]).astype(np.uint16)
+    net, places = new_network(), np.arange(2, 52)
+    alone = [Predictions(net, words, places[n : n + 1]).log_probability()[0] for n in range(50)]
+    assert Predictions(net, words, places).log_probability() == pytest.approx(alone, abs=1e-4)
+
+
 def test_every_rare_word_has_its_own_probability(spark):
     # Made-up words: most fill the vocabulary; two rarer ones that share an output stand in equal surroundings.
     common = " ".join(f"w{n}" for n in range(FREQUENT))
