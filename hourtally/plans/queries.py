@@ -62,7 +62,7 @@ def _origins(spark, folder):
 
 
 def lake_rows(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
-    """The rows an ingest of the default days writes, computed without writing; without ``payload`` only ids, time and origin."""
+    """The rows an ingest of the default days writes, computed without writing; without ``payload`` only ids, type, time and origin."""
     return ev.ingest_rows(_lines(spark, folder), _origins(spark, folder), DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, payload=payload)
 
 

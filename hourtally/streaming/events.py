@@ -13,10 +13,9 @@ Files that another batch already brought, as after a lost checkpoint, are left o
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,23 +54,33 @@ def event_file_stream(spark: SparkSession, landing_root: str, max_files_per_trig
     reader = spark.readStream.format("text").option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing_root.rstrip("/") + "/*/*/*/*").select(
+    # Day folders are listed as wholes: with files as paths, Spark would list each file by itself, and several times.
+    return reader.load(landing_root.rstrip("/") + "/*/*/*").select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
 
 
+def landed_key(landing_root: str) -> Column:
+    """The object key of a line's file: its ``file_path`` below the landing root.
+
+    Plain text steps, since every line passes here.
+    """
+    root = landing_root.rstrip("/").split(":", 1)[-1] + "/"
+    raw = F.col("file_path")
+    path = F.when(raw.contains("%"), F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))).otherwise(raw)
+    at = F.instr(path, root)
+    return F.when(at > 0, F.substr(path, at + F.lit(len(root)))).otherwise(path)
+
+
 def placed_lines(batch: DataFrame, landing_root: str) -> DataFrame:
     """(object_key, position, body) of one micro-batch.
 
     A gzipped file is read in order by one task, so the positions of its lines
     follow each other, and a line's number is its distance from the file's first.
     """
-    root = landing_root.rstrip("/").split(":", 1)[-1]
-    path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
-    key = F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "")
-    return batch.select(key.alias("object_key"), F.monotonically_increasing_id().alias("position"), "body")
+    return batch.select(landed_key(landing_root).alias("object_key"), F.monotonically_increasing_id().alias("position"), "body")
 
 
 def _append_new(df: DataFrame, root: str, key_cols: list[str], partition_cols: list[str] | None = None) -> None:
@@ -197,15 +206,8 @@ def hourly_counts_stream(spark: SparkSession, landing_root: str, origins: DataFr
     wrong clock would otherwise drop everyone's on-time events.
     """
     raw = event_file_stream(spark, landing_root)
-    root = landing_root.rstrip("/").split(":", 1)[-1]
-    path = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
-    lines = raw.select(
-        F.regexp_replace(path, r"^.*?" + re.escape(root) + "/", "").alias("object_key"),
-        F.lit(0).alias("line_no"),
-        "body",
-        "written_at",
-    )
-    parsed = parse_lines(event_file_lines(lines, origins.select("origin", "listing_prefix")))
+    lines = raw.select(landed_key(landing_root).alias("object_key"), F.lit(0).alias("line_no"), "body", "written_at")
+    parsed = parse_lines(event_file_lines(lines, origins.select("origin", "listing_prefix")), payload=False)
     events = parsed.where(F.col("reason").isNull())
     ahead = F.col("occurred_at") > F.col("written_at")
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from hourtally.sources.listing import origins_frame
 from hourtally.streaming.events import (
     StreamTargets,
+    event_file_stream,
     hourly_counts_stream,
     process_event_batch,
     read_rejected_files,
@@ -140,3 +141,16 @@ def test_future_dated_events_are_counted_in_their_own_hour(spark, workdir):
         (stream.writeStream.format("parquet").outputMode("append").option("path", out)
          .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
     assert [(r.occurred_at_hour_utc, r.events) for r in spark.read.parquet(out).collect()] == [("2024-01-01 21:00:00", 2)]
+
+
+def test_files_are_listed_by_folder_not_one_by_one(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    for n in range(40):
+        write_lines(landing, f"{FOLDER}/{n}.json.gz", FILE_A[:1])
+    # Spark starts a job of its own to list more than 32 paths.
+    spark.sparkContext.setJobGroup("one-folder", "listing a folder of 40 files")
+    try:
+        event_file_stream(spark, landing)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("one-folder")) == []
